@@ -1,0 +1,23 @@
+"""Join helpers that keep broadcasts bounded."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+class BroadcastTooLarge(ValueError):
+    """A side meant for broadcast holds more rows than its stated bound."""
+
+
+def broadcast_bounded(df: DataFrame, max_rows: int, what: str) -> DataFrame:
+    """Mark ``df`` for broadcast after checking it holds at most ``max_rows``.
+
+    The count runs once on the (small) side; above the bound the side is
+    returned unmarked, so Spark falls back to a shuffled join strategy rather
+    than shipping an unbounded table to every executor.
+    """
+    n = df.limit(max_rows + 1).count()
+    if n > max_rows:
+        return df
+    return F.broadcast(df)
