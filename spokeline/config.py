@@ -49,6 +49,11 @@ def apply_settings(spark: SparkSession) -> None:
             pass
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Run date and window logic in UTC wall time, whatever the caller's session zone."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
