@@ -131,41 +131,43 @@ def _kinds(schema) -> dict[str, str]:
     return out
 
 
-ENVELOPE_KINDS = {"last_updated": "integer", "ttl": "integer", "version": "text"}
+ENVELOPE_KINDS = {"data": "object", "last_updated": "integer", "ttl": "integer", "version": "text"}
 
 
-def _type_ok(value: Column, kind: str) -> Column:
-    """Whether a variant value is null or of the expected JSON type."""
+def _type_ok(value: Column, kind: Column) -> Column:
+    """Whether a variant value is null or of the expected JSON kind (a string column)."""
     t = F.schema_of_variant(value)
-    if kind == "integer":
-        ok = t == "BIGINT"
-    elif kind == "number":
-        ok = (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
-    elif kind == "boolean":
-        ok = t == "BOOLEAN"
-    elif kind == "text":
-        ok = t == "STRING"
-    elif kind == "text_array":
-        ok = t.isin("ARRAY<STRING>", "ARRAY<VOID>")
-    else:
-        entries = F.map_values(F.try_variant_get(value, "$", "map<string,variant>"))
-        ok = t.startswith("OBJECT") & F.forall(
-            entries, lambda e: F.schema_of_variant(e).isin("STRING", "VOID"))
-    return (t == "VOID") | ok
-
-
-def _keys_outside(obj: Column, allowed: list[str]) -> Column:
-    keys = F.map_keys(F.try_variant_get(obj, "$", "map<string,variant>"))
-    return F.size(F.array_except(keys, F.array(*[F.lit(k) for k in allowed]))) > 0
-
-
-def _fields_ok(obj: Column, kinds: dict[str, str]) -> Column:
-    checks = [_type_ok(F.try_variant_get(obj, f"$.{name}", "variant"), kind)
-              for name, kind in kinds.items()]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out & c
-    return F.coalesce(out, F.lit(True))
+    text_values = F.forall(F.map_values(F.try_variant_get(value, "$", "map<string,variant>")),
+                           lambda e: F.schema_of_variant(e).isin("STRING", "VOID"))
+    return (t == "VOID") | (
+        F.when(kind == "integer", t == "BIGINT")
+        .when(kind == "number", (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL"))
+        .when(kind == "boolean", t == "BOOLEAN")
+        .when(kind == "text", t == "STRING")
+        .when(kind == "text_array", t.isin("ARRAY<STRING>", "ARRAY<VOID>"))
+        .when(kind == "text_object", t.startswith("OBJECT") & text_values)
+        .when(kind == "object", t.startswith("OBJECT"))
+        .otherwise(F.lit(False)))
+
+
+def _kind_map(kinds: dict[str, str]) -> Column:
+    return F.create_map(*[F.lit(x) for kv in kinds.items() for x in kv])
+
+
+def _entries(obj: Column) -> Column:
+    """Key/value entries of a JSON object held in a variant (null if not an object)."""
+    return F.map_entries(F.try_variant_get(obj, "$", "map<string,variant>"))
+
+
+def evaluated_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """``df`` with ``expr`` added as column ``name``, computed once per row.
+
+    The value comes out of a one-element generator. The optimizer inlines
+    plain projected expressions into later filters; a generator's output
+    cannot be pushed below it, so an expensive expression (parsing a whole
+    document) is never evaluated twice.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
@@ -174,41 +176,41 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     Reasons in order: empty, invalid_json, no_stations, unknown_field,
     wrong_type. JSON types are read from the parsed VARIANT, so a text
     ``"12"`` in an integer field is caught even though the ingest parser
-    would only null it.
+    would only null it. Each document is parsed once; each object (the
+    envelope, ``data`` and every station) is turned into its entries once,
+    and every entry is checked against one lookup of its declared kind. The
+    job is a single pass over the records, with no shuffle.
     """
-    v = F.try_parse_json(F.col("value").cast("string"))
-    stations = F.try_variant_get(v, "$.data.stations", "array<variant>")
-    data = F.try_variant_get(v, "$.data", "variant")
-    is_status = F.col("topic") == S.STATUS_TOPIC
-    status_kinds, info_kinds = _kinds(S.STATUS_STATION), _kinds(S.INFO_STATION)
-
-    def station_unknown(st):
-        return F.when(is_status, _keys_outside(st, list(status_kinds))).otherwise(
-            _keys_outside(st, list(info_kinds)))
-
-    def station_bad_type(st):
-        return ~F.when(is_status, _fields_ok(st, status_kinds)).otherwise(_fields_ok(st, info_kinds))
-
-    def not_object(x):
-        return ~F.coalesce(F.schema_of_variant(x).startswith("OBJECT"), F.lit(False))
-
-    def wrong_station(st):
-        t = F.schema_of_variant(st)
-        return F.when(t == "VOID", F.lit(False)).when(not_object(st), F.lit(True)).otherwise(
-            station_bad_type(st))
-
-    unknown = (F.coalesce(_keys_outside(v, ["data", "last_updated", "ttl", "version"]), F.lit(False))
-               | F.coalesce(_keys_outside(data, ["stations"]), F.lit(False))
-               | F.exists(stations, lambda st: F.coalesce(station_unknown(st), F.lit(False))))
-    wrong = (~_fields_ok(v, ENVELOPE_KINDS)
-             | F.exists(stations, lambda st: F.coalesce(wrong_station(st), F.lit(False))))
+    parsed = evaluated_once(messages.select("topic", "partition", "offset", "timestamp", "value"),
+                            F.try_parse_json(F.col("value").cast("string")), "_v")
+    objects = parsed.select(
+        "*",
+        F.try_variant_get("_v", "$.data.stations", "array<variant>").alias("_stations"),
+        _entries(F.col("_v")).alias("_envelope"),
+        _entries(F.try_variant_get("_v", "$.data", "variant")).alias("_data"))
+    with_entries = objects.withColumn("_st_entries", F.transform("_stations", lambda st: F.struct(
+        F.schema_of_variant(st).alias("t"), _entries(st).alias("e"))))
+
+    kinds = F.when(F.col("topic") == S.STATUS_TOPIC, _kind_map(_kinds(S.STATUS_STATION))).otherwise(
+        _kind_map(_kinds(S.INFO_STATION)))
+    envelope_kinds = _kind_map(ENVELOPE_KINDS)
+    unknown = (F.exists("_envelope", lambda e: ~F.map_contains_key(envelope_kinds, e["key"]))
+               | F.exists("_data", lambda e: e["key"] != "stations")
+               | F.exists("_st_entries", lambda st: F.exists(
+                   st["e"], lambda e: ~F.map_contains_key(kinds, e["key"]))))
+    wrong = (F.exists("_envelope", lambda e: ~_type_ok(e["value"], envelope_kinds[e["key"]]))
+             | F.exists("_st_entries", lambda st: (st["t"] != "VOID") & (
+                 ~st["t"].startswith("OBJECT")
+                 | F.exists(st["e"], lambda e: ~_type_ok(e["value"], kinds[e["key"]])))))
+    not_object = ~F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     reason = (F.when(F.col("value").isNull(), "empty")
-              .when(v.isNull() | not_object(v), "invalid_json")
-              .when(F.coalesce(F.size(stations), F.lit(0)) <= 0, "no_stations")
+              .when(F.col("_v").isNull() | not_object, "invalid_json")
+              .when(F.coalesce(F.size("_stations"), F.lit(0)) <= 0, "no_stations")
               .when(F.coalesce(unknown, F.lit(False)), "unknown_field")
               .when(F.coalesce(wrong, F.lit(False)), "wrong_type"))
-    return (messages.select("topic", "partition", "offset", "timestamp", reason.alias("reason"), "value")
-            .where(F.col("reason").isNotNull()))
+    judged = evaluated_once(with_entries, reason, "reason")
+    return (judged.where(F.col("reason").isNotNull())
+            .select("topic", "partition", "offset", "timestamp", "reason", "value"))
 
 
 def clean_records(messages: DataFrame) -> DataFrame:

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.functions.fares import trip_fare
+from spokeline.functions.fares import cents_to_amount, fare_cents_from_units, fare_units
 from spokeline.functions.keys import surrogate_key
-from spokeline.operators.joins import broadcast_bounded
 
 TRIP_RENAMES = {
     "tripduration": "trip_duration",
@@ -142,16 +141,24 @@ def trip_facts(staged_trips: DataFrame, plans: DataFrame, with_plan_id: bool = F
 
     The fact grain is (trip, plan row): with n plan rows each trip appears n
     times, and with no plan rows the fact is empty. The plan side is one
-    extract of the plan catalogue, so it is broadcast after its size is
-    checked; the trip side streams through without a shuffle.
+    extract of the plan catalogue: after its size is checked it travels as
+    a single broadcast row holding the array of plan terms, and each trip
+    row expands over that array. Trips stream through without a shuffle,
+    and per-trip work (the key) runs once per trip rather than once per
+    (trip, plan) pair, which a nested-loop join would not guarantee.
     """
+    fee60, rate = fare_units(F.col("price"), F.col("price_per_min"))
     plan_rows = latest_extract(plans).select(
-        F.col("price").alias("_price"), F.col("price_per_min").alias("_rate"),
-        F.col("plan_id").alias("_plan_id"))
-    plan_side = broadcast_bounded(plan_rows, MAX_BROADCAST_PLANS, "current plan extract")
-    priced = staged_trips.select(*FACT_COLUMNS).join(plan_side, how="cross")
+        fee60.alias("_fee60"), rate.alias("_rate"), F.col("plan_id").alias("_plan_id"))
+    trips = staged_trips.select(*FACT_COLUMNS)
+    if plan_rows.limit(MAX_BROADCAST_PLANS + 1).count() <= MAX_BROADCAST_PLANS:
+        terms = plan_rows.agg(F.collect_list(F.struct(*plan_rows.columns)).alias("_plans"))
+        priced = trips.crossJoin(F.broadcast(terms)).select(*FACT_COLUMNS, F.inline("_plans"))
+    else:
+        priced = trips.crossJoin(plan_rows)
     cols = [F.col(c) for c in FACT_COLUMNS]
-    cols.append(trip_fare(F.col("_price"), F.col("_rate"), F.col("trip_duration")).alias("trip_amount"))
+    cents = fare_cents_from_units(F.col("_fee60"), F.col("_rate"), F.col("trip_duration"))
+    cols.append(cents_to_amount(cents, 16).alias("trip_amount"))
     if with_plan_id:
         cols.append(F.col("_plan_id").alias("plan_id"))
     return priced.select(*cols)

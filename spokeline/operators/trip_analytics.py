@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeline.functions.fares import trip_fare
+from spokeline.functions.fares import cents_to_amount, fare_cents
 from spokeline.functions.geo import EARTH_RADIUS_KM, haversine, is_usable_position
 from spokeline.operators.joins import broadcast_bounded
 
@@ -51,10 +51,10 @@ def popular_stations_revenue(trips: DataFrame, dimension: DataFrame, payg: DataF
     priced = (trips.where(F.col("start_station_id").isNotNull())
               .select("start_station_id", "tripduration")
               .join(terms, F.lit(True), "left"))
-    fare = trip_fare(F.col("_fee"), F.col("_rate"), F.col("tripduration"))
+    cents = fare_cents(F.col("_fee"), F.col("_rate"), F.col("tripduration"))
     per_station = priced.groupBy(F.col("start_station_id").alias("station_id")).agg(
         F.count(F.lit(1)).alias("departures"),
-        F.sum(fare).cast("decimal(26,2)").alias("revenue"))
+        cents_to_amount(F.sum(cents)).alias("revenue"))
     top = ranked_top(per_station, k, [F.col("departures").desc(), F.col("station_id").asc()])
     names = dimension.select("station_id", "name")
     return (top.join(names, "station_id", "left")
@@ -283,11 +283,11 @@ def revenue_by_plan_month(trips: DataFrame, plan_rows: DataFrame,
     plans = broadcast_bounded(
         plan_rows.select("plan_id", F.col("name").alias("plan_name"), "price", "price_per_min"),
         max_plans, "plan rows")
-    fare = trip_fare(F.col("price"), F.col("price_per_min"), F.col("tripduration"))
+    cents = fare_cents(F.col("price"), F.col("price_per_min"), F.col("tripduration"))
     return (per_duration.join(plans, how="cross")
             .groupBy("plan_id", "plan_name", "price", "month")
             .agg(F.sum("c").alias("trips"),
-                 F.sum(fare * F.col("c")).cast("decimal(26,2)").alias("revenue")))
+                 cents_to_amount(F.sum(cents * F.col("c"))).alias("revenue")))
 
 
 def weekday_hour_profile(trips: DataFrame) -> DataFrame:

@@ -49,6 +49,8 @@ def _kind_ok(v, kind: str) -> bool:
         return isinstance(v, bool)
     if kind == "text":
         return isinstance(v, str)
+    if kind == "object":
+        return isinstance(v, dict)
     if kind == "text_array":
         return isinstance(v, list) and all(x is None or isinstance(x, str) for x in v)
     return isinstance(v, dict) and all(x is None or isinstance(x, str) for x in v.values())
