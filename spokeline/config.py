@@ -32,6 +32,7 @@ def build_session(master: str = "local[8]", app_name: str = "spokeline",
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "8g")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**SESSION_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)

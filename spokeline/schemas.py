@@ -140,3 +140,19 @@ RAW_TRIP_COLUMNS = [f.name for f in RAW_TRIPS.fields]
 
 PLAN_COLUMNS = ["is_taxable", "name", "description", "price", "price_per_min",
                 "plan_id", "currency", "curr_date"]
+
+PLANS = T.StructType([
+    T.StructField("is_taxable", T.BooleanType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("description", T.StringType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("price_per_min", T.DoubleType()),
+    T.StructField("plan_id", T.StringType()),
+    T.StructField("currency", T.StringType()),
+    T.StructField("curr_date", T.DateType()),
+])
+
+PLAN_HISTORY = T.StructType(PLANS.fields + [
+    T.StructField("valid_from", T.TimestampNTZType()),
+    T.StructField("valid_to", T.TimestampNTZType()),
+])
