@@ -1,0 +1,47 @@
+"""Bounded-memory frequency summaries.
+
+Misra–Gries keeps at most ``m`` counters per task; every key's count is
+under-estimated by at most n / (m + 1), where n is the rows the task saw,
+and summaries merge by adding counters. Tasks update their summary one
+Arrow batch at a time, so memory is bounded by ``m`` plus one batch, however
+many distinct keys or rows a task holds.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_COUNTERS = 2000
+
+
+def _misra_gries(batches: Iterator[pd.DataFrame], key: str, m: int) -> Iterator[pd.DataFrame]:
+    summary = pd.Series(dtype="int64")
+    for pdf in batches:
+        counts = pdf[key].value_counts()
+        summary = summary.add(counts, fill_value=0).astype("int64")
+        if len(summary) > m:
+            cut = summary.nlargest(m + 1).iloc[-1]
+            summary = summary - cut
+            summary = summary[summary > 0]
+    yield pd.DataFrame({key: summary.index.astype("int64"), "count": summary.values.astype("int64")})
+
+
+def heavy_hitters(df: DataFrame, key: str, counters: int = DEFAULT_COUNTERS) -> DataFrame:
+    """Approximate (key, count) for frequent keys, in one pass with bounded memory per task.
+
+    Estimates are lower bounds, short of the true count by at most
+    N / (counters + 1) over the N input rows.
+    """
+    partial = df.select(F.col(key).cast("bigint").alias(key)).mapInPandas(
+        lambda it: _misra_gries(it, key, counters), schema=f"{key} bigint, count bigint")
+    return partial.groupBy(key).agg(F.sum("count").alias("count"))
+
+
+def approx_top(df: DataFrame, key: str, k: int = 10, counters: int = DEFAULT_COUNTERS) -> DataFrame:
+    """The k keys with the greatest estimated counts (ties to the smaller key)."""
+    hitters = heavy_hitters(df, key, counters)
+    return hitters.orderBy(F.col("count").desc(), F.col(key).asc()).limit(k)

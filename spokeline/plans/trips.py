@@ -8,6 +8,7 @@ what a job returns; tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokeline.operators import models, trip_analytics as ta
 from spokeline.sources import tables
@@ -398,3 +399,11 @@ FROM cells LEFT JOIN c ON cells.dow = c.dow AND cells.h = c.h LEFT JOIN days ON
 
 def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     return ta.weekday_hour_profile(_rides(spark, folder))
+
+
+def approx_top_start_stations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Busiest departure stations from a bounded-memory frequency summary."""
+    from spokeline.operators.sketches import approx_top
+    starts = tables.trip_records(spark, folder).where("start_station_id IS NOT NULL")
+    return approx_top(starts, "start_station_id", k).select(
+        F.col("start_station_id").alias("station_id"), F.col("count").cast("double").alias("est_departures"))
