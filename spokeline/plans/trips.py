@@ -407,3 +407,16 @@ def approx_top_start_stations(spark: SparkSession, folder: str, k: int = 10) ->
     starts = tables.trip_records(spark, folder).where("start_station_id IS NOT NULL")
     return approx_top(starts, "start_station_id", k).select(
         F.col("start_station_id").alias("station_id"), F.col("count").cast("double").alias("est_departures"))
+
+
+def station_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of stations in the trip network, links weighted by trip counts."""
+    from spokeline.operators.network import pagerank, trip_graph
+    nodes, edges = trip_graph(_rides(spark, folder))
+    return pagerank(nodes, edges)
+
+
+def station_usage_clusters(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
+    """Stations grouped by the shape of their hourly departure profile (k-means fixed point)."""
+    from spokeline.operators.clustering import hourly_profiles, kmeans_clusters
+    return kmeans_clusters(hourly_profiles(_rides(spark, folder)), k)
