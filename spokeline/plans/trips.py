@@ -420,3 +420,15 @@ def station_usage_clusters(spark: SparkSession, folder: str, k: int = 6) -> Data
     """Stations grouped by the shape of their hourly departure profile (k-means fixed point)."""
     from spokeline.operators.clustering import hourly_profiles, kmeans_clusters
     return kmeans_clusters(hourly_profiles(_rides(spark, folder)), k)
+
+
+def hourly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly departures per station for June 2024, learned from trips before June."""
+    from spokeline.operators.forecasting import hourly_forecast
+    return hourly_forecast(_rides(spark, folder))
+
+
+def membership_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each June ride is a casual customer's, learned from earlier rides."""
+    from spokeline.operators.forecasting import classify_membership
+    return classify_membership(_rides(spark, folder))
