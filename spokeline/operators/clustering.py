@@ -55,8 +55,9 @@ def kmeans_clusters(profiles: DataFrame, k: int = 6, seed: int = 7, max_steps: i
     profiles = profiles.checkpoint()
     n = profiles.count()
     k = min(k, n)
-    if k == 0:
-        return profiles.select("station_id", F.lit(None).cast("int").alias("cluster"))
+    if k <= 1:
+        # No stations, or one cluster holding every station: trivially a fixed point.
+        return profiles.select("station_id", F.lit(0).cast("int").alias("cluster"))
     features = VectorAssembler(inputCols=[f"h{h}" for h in HOURS], outputCol="features").transform(profiles)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(features)
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
