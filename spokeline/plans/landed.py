@@ -222,3 +222,18 @@ SELECT station_id, a.n AS name, a.la AS latitude, a.lo AS longitude, a.r AS regi
        window_start AS valid_from, lead(window_start) OVER (PARTITION BY station_id ORDER BY window_start) AS valid_to
 FROM v
 """
+
+
+def rebalancing_needs(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:
+    """Each station's surplus or deficit of bikes for the next ``horizon`` hours."""
+    from spokeline.operators import rebalancing as rb
+    stations = st.station_map(tables.status_history(spark, folder), tables.info_history(spark, folder))
+    latest = st.latest_station_state(tables.status_history(spark, folder)).select("station_id", "legacy_id")
+    rates = rb.hourly_rates(models.rides_with_bike(tables.trip_records(spark, folder)))
+    return rb.station_needs(stations.join(latest, "station_id"), rates, horizon)
+
+
+def station_rebalancing_plan(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:
+    """Truck moves that bring each region's stations to their expected demand for the next hours."""
+    from spokeline.operators import rebalancing as rb
+    return rb.plan_moves(rebalancing_needs(spark, folder, horizon))
