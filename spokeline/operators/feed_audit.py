@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeline import schemas as S
+from spokeline.functions.barriers import evaluated_once
 
 OFFSET_BUCKET = 1 << 20
 PARTITION_KEYS = ["topic", "partition"]
@@ -159,17 +160,6 @@ def _entries(obj: Column) -> Column:
     return F.map_entries(F.try_variant_get(obj, "$", "map<string,variant>"))
 
 
-def evaluated_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
-    """``df`` with ``expr`` added as column ``name``, computed once per row.
-
-    The value comes out of a one-element generator. The optimizer inlines
-    plain projected expressions into later filters; a generator's output
-    cannot be pushed below it, so an expensive expression (parsing a whole
-    document) is never evaluated twice.
-    """
-    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
-
-
 def dead_letters(messages: DataFrame) -> DataFrame:
     """Records that fail to parse cleanly, with the first failing reason.
 

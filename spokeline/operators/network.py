@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.operators.joins import broadcast_bounded
 
 DAMPING = 0.85
 MAX_NODES_BROADCAST = 5_000_000
@@ -43,9 +42,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     has_out = edges.select(F.col("src").alias("station_id")).distinct()
     dangling_nodes = nodes.join(has_out, "station_id", "left_anti").checkpoint()
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
+    # The rank vector has one row per node: broadcast it only under the bound.
+    small = n <= MAX_NODES_BROADCAST
+    cached: list[DataFrame] = []
     for i in range(max_iter):
-        side = broadcast_bounded(ranks.select(F.col("station_id").alias("src"), "rank"),
-                                 MAX_NODES_BROADCAST, "rank vector")
+        side = ranks.select(F.col("station_id").alias("src"), "rank")
+        side = F.broadcast(side) if small else side
         flow = (edges.join(side, "src").groupBy(F.col("dst").alias("station_id"))
                 .agg(F.sum(F.col("rank") * F.col("share")).alias("_in")))
         dangling = ranks.join(dangling_nodes, "station_id").agg(F.sum("rank").alias("_d"))
@@ -53,10 +55,18 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
         new = (nodes.join(flow, "station_id", "left").crossJoin(F.broadcast(dangling))
                .select("station_id", (spread + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)))
                        .alias("rank")))
-        new = new.checkpoint() if i % checkpoint_every == checkpoint_every - 1 else new.cache()
+        if i % checkpoint_every != checkpoint_every - 1:
+            # Each step reads the previous ranks twice; caching computes them once.
+            ranks = new.cache()
+            cached.append(ranks)
+            continue
+        # Every few steps: cut lineage and test convergence on the last step.
+        new = new.checkpoint()
         delta = (new.join(ranks.withColumnRenamed("rank", "_old"), "station_id")
                  .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
-        ranks.unpersist()
+        for old in cached:
+            old.unpersist()
+        cached = []
         ranks = new
         if delta is not None and delta < tol:
             break

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spokeline.functions.barriers import evaluated_once
 from spokeline.schemas import RAW_TRIPS
 
 DEFAULT_PATTERN = ".*csv"
@@ -54,7 +55,7 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each data line with its 16 typed fields and a ``_rejected`` flag."""
     fields = F.from_csv(F.col("line"), _TEXT_SCHEMA, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
-    split = lines.select("file_path", "line_number", "line", fields.alias("_f"))
+    split = evaluated_once(lines.select("file_path", "line_number", "line"), fields, "_f")
     texts = {f.name: F.when(~F.col(f"_f.{f.name}").isin(*NULL_TOKENS), F.col(f"_f.{f.name}"))
              for f in RAW_TRIPS.fields}
     typed = {name: _typed(t, RAW_TRIPS[name].dataType) for name, t in texts.items()}
