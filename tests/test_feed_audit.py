@@ -30,6 +30,7 @@ def test_duplicates_match_sql(spark, folder):
 
 
 def test_offset_gaps_across_buckets(spark):
+    # Made-up offsets that straddle offset buckets.
     size = audit.OFFSET_BUCKET
     offsets = [1, 2, 5, size - 1, size + 3, 3 * size + 1, 3 * size + 2]
     df = spark.createDataFrame([(None, "t", 0, o, None) for o in offsets], S.MESSAGE)

@@ -84,6 +84,8 @@ def _plan(pid, price, curr, name="Plan"):
 
 
 def test_merge_rules(spark):
+    # Made-up plan extracts: a new key, a later date, a new price on the same date,
+    # a conflicting key, a missing key and its return.
     d = date.fromisoformat
 
     def extract(*rows):

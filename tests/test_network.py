@@ -48,7 +48,7 @@ def test_flow_rank_matches_numpy(spark, folder):
 
 
 def test_dangling_node_spreads_evenly(spark):
-    # A three-node graph where node 3 has no outgoing edge.
+    # A made-up three-node graph where node 3 has no outgoing edge.
     df = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (1, 3)], "start_station_id long, end_station_id long")
     nodes, edges = trip_graph(df)
     got = {r.station_id: r.rank for r in pagerank(nodes, edges).collect()}

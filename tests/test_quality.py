@@ -32,6 +32,7 @@ def test_matches_sql(spark, folder, name, job, sql):
 
 
 def test_planted_violations(spark):
+    # Made-up rows, each planting one kind of violation.
     rows = [(0, "Customer", "0", 0), (1, "null", "1", None), (None, "Staff", "x", 9), (2, None, None, 2)]
     df = spark.createDataFrame(rows, "trip_duration long, membership_type string, user_type string, gender long")
     checks = [Q.Check("not_null", "trip_duration"), Q.Check("positive_value", "trip_duration"),

@@ -44,6 +44,7 @@ def test_plan_on_tables(spark, folder):
 
 
 def test_moves_balance_made_up_needs(spark):
+    # Made-up station balances in two regions and one without a region.
     rows = [("a", "r1", 1.0, 1.0, 5), ("b", "r1", 1.0, 2.0, -3), ("c", "r1", 1.0, 3.0, -4),
             ("d", "r1", 1.0, 4.0, 1), ("e", None, 2.0, 1.0, 2), ("f", None, 2.0, 2.0, -1),
             ("g", "r2", 0.0, 0.0, 0)]
