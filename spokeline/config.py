@@ -64,18 +64,19 @@ def work_root(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir`` from the session. A local session without
     it gets one new private folder for its lifetime; a cluster session
     without it is an error, since a machine-local folder would not survive
-    the loss of an executor.
+    the loss of an executor. The context's checkpoint folder (used by
+    ``DataFrame.checkpoint``) is set below it when missing.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
-    if root:
-        return root
-    if not sc.master.startswith("local"):
-        raise RuntimeError(f"{CHECKPOINT_DIR_KEY} must name a shared folder on a cluster")
-    root = _LOCAL_ROOTS.get(sc.applicationId)
-    if root is None:
-        root = tempfile.mkdtemp(prefix="spokeline-")
-        _LOCAL_ROOTS[sc.applicationId] = root
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_DIR_KEY} must name a shared folder on a cluster")
+        root = _LOCAL_ROOTS.get(sc.applicationId)
+        if root is None:
+            root = tempfile.mkdtemp(prefix="spokeline-")
+            _LOCAL_ROOTS[sc.applicationId] = root
+    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(root, "checkpoints"))
     return root
 

@@ -15,6 +15,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.config import work_root
+
 HOURS = list(range(24))
 MIN_DEPARTURES = 50
 
@@ -52,6 +54,7 @@ def _centroids(assigned: DataFrame, k: int) -> list[list[float] | None]:
 
 def kmeans_clusters(profiles: DataFrame, k: int = 6, seed: int = 7, max_steps: int = 200) -> DataFrame:
     """(station_id, cluster) at a k-means fixed point with no empty cluster."""
+    work_root(profiles.sparkSession)
     profiles = profiles.checkpoint()
     n = profiles.count()
     k = min(k, n)

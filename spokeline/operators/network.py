@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.config import work_root
+
 
 DAMPING = 0.85
 MAX_NODES_BROADCAST = 5_000_000
@@ -34,6 +36,7 @@ def trip_graph(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
              tol: float = 1e-12, max_iter: int = 200, checkpoint_every: int = 5) -> DataFrame:
     """Stationary PageRank of every node; ranks sum to 1."""
+    work_root(nodes.sparkSession)
     nodes = nodes.checkpoint()
     edges = edges.checkpoint()
     n = nodes.count()
