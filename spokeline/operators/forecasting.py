@@ -95,11 +95,11 @@ FEATURES = ["f_dur", "f_hs", "f_hc", "f_weekend", "f_round", "f_dist", "f_age",
 
 def station_customer_share(train: DataFrame, prior_weight: float = 20.0) -> DataFrame:
     """Smoothed share of customers among each start station's labelled training rides."""
-    overall = train.agg(F.avg("label").alias("_p"))
+    overall = train.select(F.avg("label")).scalar()
     per = train.groupBy("start_station_id").agg(F.sum("label").alias("_c"), F.count(F.lit(1)).alias("_n"))
-    return per.crossJoin(F.broadcast(overall)).select(
+    return per.select(
         "start_station_id",
-        ((F.col("_c") + F.lit(prior_weight) * F.col("_p")) / (F.col("_n") + F.lit(prior_weight))).alias("f_station"))
+        ((F.col("_c") + F.lit(prior_weight) * overall) / (F.col("_n") + F.lit(prior_weight))).alias("f_station"))
 
 
 def classify_membership(trips: DataFrame, cutoff: str = FORECAST_FROM, end: str = FORECAST_TO) -> DataFrame:

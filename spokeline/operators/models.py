@@ -37,7 +37,7 @@ FACT_COLUMNS = ["trip_key", "trip_duration", "start_time", "stop_time", "start_s
 
 PAY_AS_YOU_GO = "Pay As You Go"
 
-# Most plan rows a fact build will broadcast; the extract holds about a dozen.
+# Most plan rows a fact build carries to every task; the extract holds about a dozen.
 MAX_BROADCAST_PLANS = 100_000
 
 
@@ -141,21 +141,20 @@ def trip_facts(staged_trips: DataFrame, plans: DataFrame, with_plan_id: bool = F
 
     The fact grain is (trip, plan row): with n plan rows each trip appears n
     times, and with no plan rows the fact is empty. The plan side is one
-    extract of the plan catalogue: after its size is checked it travels as
-    a single broadcast row holding the array of plan terms, and each trip
-    row expands over that array. Trips stream through without a shuffle,
-    and per-trip work (the key) runs once per trip rather than once per
-    (trip, plan) pair, which a nested-loop join would not guarantee.
+    extract of the plan catalogue: after its size is checked, the plan terms
+    become one array value (a scalar subquery, computed once) and each trip
+    row expands over it. There is no join: trips stream through without a
+    shuffle, and per-trip work (the key) runs once per trip rather than once
+    per (trip, plan) pair, which a nested-loop join would not guarantee.
     """
     fee60, rate = fare_units(F.col("price"), F.col("price_per_min"))
     plan_rows = latest_extract(plans).select(
         fee60.alias("_fee60"), rate.alias("_rate"), F.col("plan_id").alias("_plan_id"))
-    trips = staged_trips.select(*FACT_COLUMNS)
-    if plan_rows.limit(MAX_BROADCAST_PLANS + 1).count() <= MAX_BROADCAST_PLANS:
-        terms = plan_rows.agg(F.collect_list(F.struct(*plan_rows.columns)).alias("_plans"))
-        priced = trips.crossJoin(F.broadcast(terms)).select(*FACT_COLUMNS, F.inline("_plans"))
-    else:
-        priced = trips.crossJoin(plan_rows)
+    if plan_rows.limit(MAX_BROADCAST_PLANS + 1).count() > MAX_BROADCAST_PLANS:
+        raise ValueError(f"the current extract holds more than {MAX_BROADCAST_PLANS} plan rows; "
+                         "a fact of that many rows per trip is not built")
+    terms = plan_rows.select(F.collect_list(F.struct(*plan_rows.columns))).scalar()
+    priced = staged_trips.select(*FACT_COLUMNS, F.inline(terms))
     cols = [F.col(c) for c in FACT_COLUMNS]
     cents = fare_cents_from_units(F.col("_fee60"), F.col("_rate"), F.col("trip_duration"))
     cols.append(cents_to_amount(cents, 16).alias("trip_amount"))

@@ -53,9 +53,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
         side = F.broadcast(side) if small else side
         flow = (edges.join(side, "src").groupBy(F.col("dst").alias("station_id"))
                 .agg(F.sum(F.col("rank") * F.col("share")).alias("_in")))
-        dangling = ranks.join(dangling_nodes, "station_id").agg(F.sum("rank").alias("_d"))
-        spread = (F.lit(1 - damping) + F.lit(damping) * F.coalesce(F.col("_d"), F.lit(0.0))) / F.lit(n)
-        new = (nodes.join(flow, "station_id", "left").crossJoin(F.broadcast(dangling))
+        dangling = ranks.join(dangling_nodes, "station_id").select(F.sum("rank")).scalar()
+        spread = (F.lit(1 - damping) + F.lit(damping) * F.coalesce(dangling, F.lit(0.0))) / F.lit(n)
+        new = (nodes.join(flow, "station_id", "left")
                .select("station_id", (spread + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)))
                        .alias("rank")))
         if i % checkpoint_every != checkpoint_every - 1:

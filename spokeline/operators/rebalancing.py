@@ -28,7 +28,7 @@ from spokeline.functions.geo import haversine
 def hourly_rates(trips: DataFrame) -> DataFrame:
     """(station_id, h, dep, arr): mean departures and arrivals per day in each hour of day."""
     days = (trips.where(F.col("starttime").isNotNull())
-            .agg((F.datediff(F.max(F.to_date("starttime")), F.min(F.to_date("starttime"))) + 1).alias("_days")))
+            .select(F.datediff(F.max(F.to_date("starttime")), F.min(F.to_date("starttime"))) + 1).scalar())
     events = trips.select(F.inline(F.array(
         F.struct(F.col("start_station_id").alias("station_id"), F.hour("starttime").alias("h"),
                  F.lit(1).alias("dep"), F.lit(0).alias("arr")),
@@ -36,8 +36,7 @@ def hourly_rates(trips: DataFrame) -> DataFrame:
                  F.lit(0).alias("dep"), F.lit(1).alias("arr")))))
     counts = (events.where(F.col("station_id").isNotNull() & F.col("h").isNotNull())
               .groupBy("station_id", "h").agg(F.sum("dep").alias("dep"), F.sum("arr").alias("arr")))
-    return counts.crossJoin(F.broadcast(days)).select(
-        "station_id", "h", (F.col("dep") / F.col("_days")).alias("dep"), (F.col("arr") / F.col("_days")).alias("arr"))
+    return counts.select("station_id", "h", (F.col("dep") / days).alias("dep"), (F.col("arr") / days).alias("arr"))
 
 
 def station_needs(stations: DataFrame, rates: DataFrame, horizon: int = 3,

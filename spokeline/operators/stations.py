@@ -52,10 +52,9 @@ def station_map(status: DataFrame, info: DataFrame) -> DataFrame:
 def ebike_distribution(status: DataFrame) -> DataFrame:
     """Each station's current e-bikes and its share of all current e-bikes."""
     latest = latest_station_state(status).select("station_id", "num_ebikes_available")
-    total = latest.agg(F.sum("num_ebikes_available").alias("_total"))
-    share = F.when(F.col("_total") != 0, F.col("num_ebikes_available") / F.col("_total"))
-    return (latest.crossJoin(F.broadcast(total))
-            .select("station_id", "num_ebikes_available", share.alias("share")))
+    total = latest.select(F.sum("num_ebikes_available")).scalar()
+    share = F.when(total != 0, F.col("num_ebikes_available") / total)
+    return latest.select("station_id", "num_ebikes_available", share.alias("share"))
 
 
 def availability_by_region(station_map_rows: DataFrame) -> DataFrame:
@@ -75,8 +74,8 @@ def supply_vs_demand(status: DataFrame, trips: DataFrame) -> DataFrame:
     the last start date of all trips.
     """
     starts = trips.where(F.col("starttime").isNotNull())
-    days = starts.agg((F.datediff(F.max(F.to_date("starttime")), F.min(F.to_date("starttime"))) + 1)
-                      .alias("_days"))
+    days = starts.select(
+        F.datediff(F.max(F.to_date("starttime")), F.min(F.to_date("starttime"))) + 1).scalar()
     hourly = (starts.where(F.col("start_station_id").isNotNull())
               .groupBy("start_station_id", F.hour("starttime").alias("h"))
               .agg(F.count(F.lit(1)).alias("n")))
@@ -84,9 +83,8 @@ def supply_vs_demand(status: DataFrame, trips: DataFrame) -> DataFrame:
         F.max(F.struct(F.col("n"), (-F.col("h")).alias("neg_h"))).alias("b"))
     status_rows = latest_station_state(status).where(F.col("legacy_id").isNotNull()).select(
         "station_id", "legacy_id", "num_bikes_available")
-    joined = (status_rows.join(busiest, status_rows.legacy_id == busiest.start_station_id, "left")
-              .crossJoin(F.broadcast(days)))
-    mean = F.col("b.n") / F.col("_days")
+    joined = status_rows.join(busiest, status_rows.legacy_id == busiest.start_station_id, "left")
+    mean = F.col("b.n") / days
     return joined.select(
         "station_id", "legacy_id", "num_bikes_available",
         (-F.col("b.neg_h")).cast("int").alias("busiest_hour"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.fares import cents_to_amount, fare_cents
 from spokeline.functions.geo import EARTH_RADIUS_KM, haversine, is_usable_position
-from spokeline.operators.joins import broadcast_bounded
 
 
 def ranked_top(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
@@ -46,12 +45,10 @@ def popular_stations_revenue(trips: DataFrame, dimension: DataFrame, payg: DataF
     ``trips`` are raw-named rides with a bike; ``payg`` has at most one row
     (plan terms). Each trip's fare is rounded to cents before summing.
     """
-    terms = F.broadcast(payg.select(F.col("price").alias("_fee"),
-                                    F.col("price_per_min").alias("_rate")))
+    fee, rate = payg.select("price").scalar(), payg.select("price_per_min").scalar()
     priced = (trips.where(F.col("start_station_id").isNotNull())
-              .select("start_station_id", "tripduration")
-              .join(terms, F.lit(True), "left"))
-    cents = fare_cents(F.col("_fee"), F.col("_rate"), F.col("tripduration"))
+              .select("start_station_id", "tripduration"))
+    cents = fare_cents(fee, rate, F.col("tripduration"))
     per_station = priced.groupBy(F.col("start_station_id").alias("station_id")).agg(
         F.count(F.lit(1)).alias("departures"),
         cents_to_amount(F.sum(cents)).alias("revenue"))
@@ -274,17 +271,20 @@ def revenue_by_plan_month(trips: DataFrame, plan_rows: DataFrame,
     """Trips and revenue per current plan row and month, pricing every trip under each plan.
 
     Fares depend only on the plan and the duration, so trips first reduce to
-    counts per (month, duration); only those rows meet the (size-checked,
-    broadcast) plan rows, and revenue is fare times count.
+    counts per (month, duration); only those rows expand over the
+    (size-checked) plan rows, carried as one array value, and revenue is
+    fare times count.
     """
     per_duration = (trips.where(F.col("starttime").isNotNull())
                     .groupBy(F.date_format("starttime", "yyyy-MM").alias("month"), "tripduration")
                     .agg(F.count(F.lit(1)).alias("c")))
-    plans = broadcast_bounded(
-        plan_rows.select("plan_id", F.col("name").alias("plan_name"), "price", "price_per_min"),
-        max_plans, "plan rows")
+    plans = plan_rows.select("plan_id", F.col("name").alias("plan_name"), "price", "price_per_min")
+    if plans.limit(max_plans + 1).count() > max_plans:
+        raise ValueError(f"more than {max_plans} plan rows to price under")
+    terms = plans.select(F.collect_list(F.struct(*plans.columns))).scalar()
+    expanded = per_duration.select("month", "tripduration", "c", F.inline(terms))
     cents = fare_cents(F.col("price"), F.col("price_per_min"), F.col("tripduration"))
-    return (per_duration.join(plans, how="cross")
+    return (expanded
             .groupBy("plan_id", "plan_name", "price", "month")
             .agg(F.sum("c").alias("trips"),
                  cents_to_amount(F.sum(cents * F.col("c"))).alias("revenue")))
@@ -300,8 +300,8 @@ def weekday_hour_profile(trips: DataFrame) -> DataFrame:
     counts = starts.groupBy(iso_day_of_week(F.col("starttime")).alias("day_of_week"),
                             F.hour("starttime").alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
     days = calendar(trips).groupBy("day_of_week").agg(F.count(F.lit(1)).alias("days"))
-    cells = (trips.sparkSession.range(1, 8).select(F.col("id").cast("int").alias("day_of_week"))
-             .crossJoin(trips.sparkSession.range(0, 24).select(F.col("id").cast("int").alias("hour"))))
+    cells = trips.sparkSession.range(1, 8).select(
+        F.col("id").cast("int").alias("day_of_week"), F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     return (cells.join(counts, ["day_of_week", "hour"], "left")
             .join(days, "day_of_week", "left")
             .select("day_of_week", "hour",

@@ -11,10 +11,12 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_fact_broadcasts_plans_and_never_shuffles_trips(spark, sf001):
+def test_fact_expands_plan_terms_without_joining_trips(spark, sf001):
     plan = plan_text(jobs.trip_facts(spark, sf001))
-    assert "BroadcastExchange" in plan
-    assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan
+    assert "Generate inline(Subquery" in plan
+    for join in ("SortMergeJoin", "CartesianProduct", "BroadcastNestedLoopJoin", "ShuffledHashJoin"):
+        assert join not in plan
+    assert "Exchange hashpartitioning" not in plan
     assert "EvalPython" not in plan
 
 
