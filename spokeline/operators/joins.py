@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class BroadcastTooLarge(ValueError):
-    """A side meant for broadcast holds more rows than its stated bound."""
-
-
 def broadcast_bounded(df: DataFrame, max_rows: int, what: str) -> DataFrame:
     """Mark ``df`` for broadcast after checking it holds at most ``max_rows``.
 
@@ -19,5 +17,7 @@ def broadcast_bounded(df: DataFrame, max_rows: int, what: str) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     if n > max_rows:
+        logging.getLogger(__name__).warning(
+            "%s holds more than %d rows; joining without broadcast", what, max_rows)
         return df
     return F.broadcast(df)

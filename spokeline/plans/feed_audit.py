@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeline.config import use_utc
+from spokeline.config import new_work_dir, use_utc
 from spokeline.operators import feed_audit as audit
 from spokeline.sources import tables
 
@@ -49,5 +49,12 @@ def late_feed_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    """Records set aside with the first reason they fail to parse cleanly."""
-    return audit.dead_letters(tables.feed_messages(spark, folder))
+    """Records set aside with the first reason they fail to parse cleanly, in their own table.
+
+    The dead letters are written to a table of their own (partitioned by
+    topic) and returned as read back; ``audit.clean_records`` gives the
+    records that pass, for the ingest jobs.
+    """
+    target = new_work_dir(spark, "dead-letters")
+    audit.dead_letters(tables.feed_messages(spark, folder)).write.partitionBy("topic").parquet(target)
+    return spark.read.parquet(target).select("topic", "partition", "offset", "timestamp", "reason", "value")

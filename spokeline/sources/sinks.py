@@ -53,6 +53,13 @@ def overwrite_by_position(df: DataFrame, table: str, only_present_partitions: bo
         df.write.insertInto(table, overwrite=True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through the Hadoop file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path``, through the Hadoop file system."""
     jvm = spark.sparkContext._jvm
