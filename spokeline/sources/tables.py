@@ -19,6 +19,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_evolving(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table whose files gained columns over time; older files read them as null."""
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
 def trip_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "trip_records")
 
