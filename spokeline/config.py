@@ -19,9 +19,6 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 # Settings every job relies on: UTC wall time for all date and window logic,
 # adaptive execution for runtime re-planning of joins and partition counts.
 SESSION_SETTINGS = {
-    # Streaming window state lives in RocksDB (off-heap, incremental checkpoints).
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
