@@ -6,7 +6,6 @@ shared working root), so they survive the session and any executor.
 
 from __future__ import annotations
 
-import math
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
