@@ -77,3 +77,24 @@ def test_made_up_lines(spark):
     assert len(loaded) == 3
     assert loaded[0].start_station_name == "A, B" and loaded[0].birth_year == 1985
     assert [r.line_number for r in trip_csv.rejected_lines(lines).collect()] == [5]
+
+
+def test_load_from_files_in_storage(spark):
+    from spokeline.config import new_work_dir
+    # Made-up landed files: two CSV files, a text note and a compressed name the pattern skips.
+    root = new_work_dir(spark, "csv-files")
+    header = ",".join(RAW_TRIPS.fieldNames())
+    good = "60,2024-07-01 00:00:00.100,2024-07-01 00:01:00,1,A,1.5,2.5,2,C,1,2,7,Subscriber,1,1985.0,1"
+    files = {"2024-07/a.csv": [header, good, "NULL,null,,12O4", ""],
+             "2024-07/b.csv": [header, good, good],
+             "2024-07/notes.txt": ["just prose"],
+             "2024-07/c.csv.gz.txt": [header, good]}
+    for name, lines in files.items():
+        path = os.path.join(root, "landing", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as f:
+            f.write("\n".join(lines) + "\n")
+    n = trip_csv.load_trip_files(spark, os.path.join(root, "landing"), os.path.join(root, "trips"))
+    assert n == 3
+    loaded = spark.read.parquet(os.path.join(root, "trips")).collect()
+    assert {r.birth_year for r in loaded} == {1985}
