@@ -34,16 +34,22 @@ def trip_graph(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
-             tol: float = 1e-12, max_iter: int = 200, checkpoint_every: int = 5) -> DataFrame:
-    """Stationary PageRank of every node; ranks sum to 1."""
+             tol: float = 1e-12, max_iter: int = 200, checkpoint_every: int = 3) -> DataFrame:
+    """Stationary PageRank of every node; ranks sum to 1.
+
+    One step is one shuffle: every node contributes a zero row and every
+    edge its source's rank times the edge share, all summed per node; the
+    rank held by nodes without outgoing edges is a scalar computed in the
+    same step and spread evenly.
+    """
     work_root(nodes.sparkSession)
-    nodes = nodes.checkpoint()
+    has_out = edges.select(F.col("src").alias("station_id")).distinct().withColumn("has_out", F.lit(True))
+    nodes = (nodes.join(has_out, "station_id", "left")
+             .select("station_id", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint())
     edges = edges.checkpoint()
     n = nodes.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
-    has_out = edges.select(F.col("src").alias("station_id")).distinct()
-    dangling_nodes = nodes.join(has_out, "station_id", "left_anti").checkpoint()
+        return nodes.select("station_id", F.lit(None).cast("double").alias("rank"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     # The rank vector has one row per node: broadcast it only under the bound.
     small = n <= MAX_NODES_BROADCAST
@@ -51,13 +57,15 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     for i in range(max_iter):
         side = ranks.select(F.col("station_id").alias("src"), "rank")
         side = F.broadcast(side) if small else side
-        flow = (edges.join(side, "src").groupBy(F.col("dst").alias("station_id"))
-                .agg(F.sum(F.col("rank") * F.col("share")).alias("_in")))
-        dangling = ranks.join(dangling_nodes, "station_id").select(F.sum("rank")).scalar()
+        dangling = ranks.where(~F.col("has_out")).select(F.sum("rank")).scalar()
+        flows = (edges.join(side, "src")
+                 .select(F.col("dst").alias("station_id"), F.lit(None).cast("boolean").alias("has_out"),
+                         (F.col("rank") * F.col("share")).alias("c"))
+                 .unionByName(nodes.select("station_id", "has_out", F.lit(0.0).alias("c"))))
         spread = (F.lit(1 - damping) + F.lit(damping) * F.coalesce(dangling, F.lit(0.0))) / F.lit(n)
-        new = (nodes.join(flow, "station_id", "left")
-               .select("station_id", (spread + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)))
-                       .alias("rank")))
+        new = (flows.groupBy("station_id")
+               .agg(F.max("has_out").alias("has_out"), F.sum("c").alias("_in"))
+               .select("station_id", "has_out", (spread + F.lit(damping) * F.col("_in")).alias("rank")))
         if i % checkpoint_every != checkpoint_every - 1:
             # Each step reads the previous ranks twice; caching computes them once.
             ranks = new.cache()
@@ -65,7 +73,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
             continue
         # Every few steps: cut lineage and test convergence on the last step.
         new = new.checkpoint()
-        delta = (new.join(ranks.withColumnRenamed("rank", "_old"), "station_id")
+        delta = (new.join(ranks.select("station_id", F.col("rank").alias("_old")), "station_id")
                  .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
         for old in cached:
             old.unpersist()
@@ -73,4 +81,4 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
         ranks = new
         if delta is not None and delta < tol:
             break
-    return ranks
+    return ranks.select("station_id", "rank")
