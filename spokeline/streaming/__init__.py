@@ -1,0 +1 @@
+"""Structured Streaming jobs over the station feeds: ingest, landing and streaming reports."""
