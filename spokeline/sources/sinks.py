@@ -92,3 +92,28 @@ def compact_partitioned(spark: SparkSession, df: DataFrame, source_bytes: int, t
      .write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
      .partitionBy(partition_by).parquet(target))
     return int(files)
+
+
+def compact_dates(spark: SparkSession, table: str, partition_column: str, dates: list[str],
+                  target: str, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Compact chosen date partitions of a partitioned catalog table in place.
+
+    The chosen dates are rewritten (rows unchanged, files of about
+    ``target_file_bytes``) into ``target``; then each date's partition is
+    pointed at its new folder, one catalog change per date, so readers see
+    a date's old files or its new ones, never a mix. Other dates are not
+    touched. The old files stay for the caller to expire.
+    """
+    wanted = [F.lit(d).cast("date") for d in dates]
+    rows = spark.table(table).where(F.col(partition_column).isin(wanted))
+    source_bytes = 0
+    for d in dates:
+        location = (spark.sql(f"DESCRIBE TABLE EXTENDED {table} PARTITION ({partition_column}='{d}')")
+                    .where(F.col("col_name") == "Location").first())
+        if location is not None:
+            source_bytes += folder_bytes(spark, location["data_type"])
+    compact_partitioned(spark, rows, max(source_bytes, 1), target, partition_column, target_file_bytes)
+    for d in dates:
+        spark.sql(f"ALTER TABLE {table} PARTITION ({partition_column}='{d}') "
+                  f"SET LOCATION '{target}/{partition_column}={d}'")
+    spark.catalog.refreshTable(table)

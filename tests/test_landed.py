@@ -66,3 +66,25 @@ def test_status_extract_replaces_only_its_date(spark, sf001):
     table = spark.table("extract_replace_test")
     assert table.where(table.batch_run_date == days[0]).count() == status.where(status.batch_run_date == days[0]).count()
     assert table.where(table.batch_run_date == days[1]).count() == status.where(status.batch_run_date == days[1]).count()
+
+
+def test_compact_chosen_dates_in_place(spark, sf001):
+    from spokeline.config import new_work_dir
+    from spokeline.sources import sinks
+    status = spark.read.parquet(os.path.join(sf001, "status_history.parquet"))
+    work = new_work_dir(spark, "compact-dates")
+    status.repartition(7).write.partitionBy("batch_run_date").parquet(os.path.join(work, "landed"))
+    name = "landed_" + os.path.basename(work).replace("-", "_")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{os.path.join(work, 'landed')}'")
+    spark.sql(f"MSCK REPAIR TABLE {name}")
+    days = sorted(str(r[0]) for r in status.select("batch_run_date").distinct().collect())
+    before = Counter(tuple(r) for r in spark.table(name).collect())
+    sinks.compact_dates(spark, name, "batch_run_date", days[:2], os.path.join(work, "compacted"))
+    after = Counter(tuple(r) for r in spark.table(name).collect())
+    assert after == before
+    located = spark.sql(f"DESCRIBE TABLE EXTENDED {name} PARTITION (batch_run_date='{days[0]}')") \
+        .where("col_name = 'Location'").first()["data_type"]
+    assert "compacted" in located
+    files = [f for f in os.listdir(os.path.join(work, "compacted", f"batch_run_date={days[0]}"))
+             if f.endswith(".parquet")]
+    assert len(files) == 1
