@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeline.config import work_root
+from spokeline.operators.joins import broadcast_bounded
 from spokeline.schemas import LANDED_STATUS_COLUMNS
 
 LATEST_STATE_COLUMNS = ["station_id", "window_start", "legacy_id", "num_ebikes_available",
@@ -19,6 +21,26 @@ LATEST_STATE_COLUMNS = ["station_id", "window_start", "legacy_id", "num_ebikes_a
 INFO_ATTRIBUTES = ["name", "latitude", "longitude", "region_id", "capacity"]
 
 
+MAX_STATIONS_BROADCAST = 5_000_000
+
+
+def _latest_candidates(rows: DataFrame, time_column: str) -> DataFrame:
+    """Rows holding their station's greatest ``time_column`` (null-safe), found without sorting.
+
+    The greatest time per station is a fixed-width hash aggregate, written
+    once (checkpoint) so its size check and its broadcast read the small
+    result rather than aggregating again; a semi join then keeps the few
+    rows that reach it. Only those candidates go on to the sort-based pick
+    of a whole row.
+    """
+    work_root(rows.sparkSession)
+    latest = (rows.groupBy(F.col("station_id").alias("_sid"))
+              .agg(F.max(time_column).alias("_latest")).checkpoint())
+    latest = broadcast_bounded(latest, MAX_STATIONS_BROADCAST, "latest time per station")
+    return rows.join(latest, (F.col("station_id") == F.col("_sid"))
+                     & F.col(time_column).eqNullSafe(F.col("_latest")), "left_semi")
+
+
 def latest_station_state(status: DataFrame) -> DataFrame:
     """Each station's most recent landed status row.
 
@@ -28,16 +50,16 @@ def latest_station_state(status: DataFrame) -> DataFrame:
     """
     order = ["max_last_updated", "window_start", "max_last_reported"]
     rest = [c for c in LANDED_STATUS_COLUMNS if c not in order and c != "station_id"]
-    best = (status.where(F.col("station_id").isNotNull())
-            .groupBy("station_id").agg(F.max(F.struct(*order, *rest)).alias("s")))
+    rows = _latest_candidates(status.where(F.col("station_id").isNotNull()), "max_last_updated")
+    best = rows.groupBy("station_id").agg(F.max(F.struct(*order, *rest)).alias("s"))
     return best.select("station_id", *[F.col(f"s.{c}").alias(c) for c in LATEST_STATE_COLUMNS[1:]])
 
 
 def latest_station_info(info: DataFrame) -> DataFrame:
     """Each station's most recent landed information row."""
     order = ["last_updated_tmp", "window_start", "name", "latitude", "longitude", "region_id", "capacity"]
-    best = (info.where(F.col("station_id").isNotNull())
-            .groupBy("station_id").agg(F.max(F.struct(*order)).alias("s")))
+    rows = _latest_candidates(info.where(F.col("station_id").isNotNull()), "last_updated_tmp")
+    best = rows.groupBy("station_id").agg(F.max(F.struct(*order)).alias("s"))
     return best.select("station_id", *[F.col(f"s.{c}").alias(c) for c in INFO_ATTRIBUTES])
 
 
