@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.operators import models, trip_analytics as ta
+from spokeline.operators.clustering import hourly_profiles, kmeans_clusters
+from spokeline.operators.forecasting import classify_membership, hourly_forecast
+from spokeline.operators.network import pagerank, trip_graph
+from spokeline.operators.sketches import approx_top
 from spokeline.sources import tables
 
 STAGED_VIEW = "trips_staged"
@@ -403,7 +407,6 @@ def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_start_stations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Busiest departure stations from a bounded-memory frequency summary."""
-    from spokeline.operators.sketches import approx_top
     starts = tables.trip_records(spark, folder).where("start_station_id IS NOT NULL")
     return approx_top(starts, "start_station_id", k).select(
         F.col("start_station_id").alias("station_id"), F.col("count").cast("double").alias("est_departures"))
@@ -411,24 +414,20 @@ def approx_top_start_stations(spark: SparkSession, folder: str, k: int = 10) ->
 
 def station_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of stations in the trip network, links weighted by trip counts."""
-    from spokeline.operators.network import pagerank, trip_graph
     nodes, edges = trip_graph(_rides(spark, folder))
     return pagerank(nodes, edges)
 
 
 def station_usage_clusters(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
     """Stations grouped by the shape of their hourly departure profile (k-means fixed point)."""
-    from spokeline.operators.clustering import hourly_profiles, kmeans_clusters
     return kmeans_clusters(hourly_profiles(_rides(spark, folder)), k)
 
 
 def hourly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly departures per station for June 2024, learned from trips before June."""
-    from spokeline.operators.forecasting import hourly_forecast
     return hourly_forecast(_rides(spark, folder))
 
 
 def membership_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each June ride is a casual customer's, learned from earlier rides."""
-    from spokeline.operators.forecasting import classify_membership
     return classify_membership(_rides(spark, folder))
