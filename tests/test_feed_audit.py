@@ -155,3 +155,31 @@ def test_delivery_lag_matches_plain_reading(spark, folder):
             assert row.max_lag_seconds == pytest.approx(max(lags))
         else:
             assert row.avg_lag_seconds is None
+
+
+def test_late_records_follow_the_partition_watermark(spark, folder):
+    recs = [r for r in ref.records(folder) if r["topic"] == S.STATUS_TOPIC]
+    by_part = defaultdict(list)
+    for r in recs:
+        by_part[r["partition"]].append(r)
+    want = set()
+    for part in by_part.values():
+        part.sort(key=lambda r: r["offset"])
+        best = None
+        for r in part:
+            t = ref._ntz(r["timestamp"])
+            if best is not None and ref._window_start(r["timestamp"]) + timedelta(minutes=10) <= best - timedelta(seconds=30):
+                want.add((r["partition"], r["offset"]))
+            best = t if best is None else max(best, t)
+    got = {(r.partition, r.offset) for r in jobs.late_feed_records(spark, folder).collect()}
+    assert got == want
+
+
+def test_late_record_made_up(spark):
+    # Made-up partition: the third record belongs to a window that closed two records earlier.
+    from datetime import datetime, timezone
+    rows = [(None, S.STATUS_TOPIC, 0, i, datetime.fromisoformat(t).replace(tzinfo=timezone.utc))
+            for i, t in enumerate(["2024-06-25T00:01:00", "2024-06-25T00:10:40", "2024-06-25T00:05:00",
+                                   "2024-06-25T00:10:50"])]
+    got = [r.offset for r in audit.late_status_records(spark.createDataFrame(rows, S.MESSAGE)).collect()]
+    assert got == [2]
