@@ -183,3 +183,11 @@ def test_late_record_made_up(spark):
                                    "2024-06-25T00:10:50"])]
     got = [r.offset for r in audit.late_status_records(spark.createDataFrame(rows, S.MESSAGE)).collect()]
     assert got == [2]
+
+
+def test_clean_records_are_the_rest(spark, folder):
+    messages = spark.read.parquet(os.path.join(folder, "feed_messages.parquet"))
+    bad = {(r.topic, r.partition, r.offset) for r in audit.dead_letters(messages).collect()}
+    good = {(r.topic, r.partition, r.offset) for r in audit.clean_records(messages).collect()}
+    everything = {(r.topic, r.partition, r.offset) for r in messages.collect()}
+    assert good | bad == everything and not good & bad

@@ -1,0 +1,19 @@
+"""Bounded broadcasts: marked under the bound, left to the planner above it."""
+
+from __future__ import annotations
+
+from spokeline.operators.joins import broadcast_bounded
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_small_side_is_marked_for_broadcast(spark):
+    side = broadcast_bounded(spark.range(5), 10, "small side")
+    assert "broadcast" in plan_of(spark.range(100).join(side, "id"))
+
+
+def test_side_above_the_bound_is_not_marked(spark):
+    side = broadcast_bounded(spark.range(50), 10, "large side")
+    assert "broadcast" not in plan_of(spark.range(100).join(side, "id"))
