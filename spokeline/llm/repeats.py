@@ -46,7 +46,7 @@ def keyed(documents: DataFrame, id_column: str = "doc_id", text_column: str = "t
 
 
 def to_batch(schema: str, **columns) -> pa.RecordBatch:
-    kinds = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "binary": pa.binary()}
+    kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "binary": pa.binary()}
     fields = [f.strip().split() for f in schema.split(",")]
     return pa.RecordBatch.from_arrays(
         [pa.array(columns[n] if k == "binary" else np.asarray(columns[n]).astype(kinds[k].to_pandas_dtype()), kinds[k])
