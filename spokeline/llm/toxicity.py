@@ -103,9 +103,12 @@ def tag_clause(words: list[bytes], insults: set[bytes], threats: set[bytes]) ->
 def learn_insults(texts: list[bytes], toxic: list[bool]) -> tuple[set[bytes], set[bytes]]:
     """Words and word beginnings that toxic texts use and clean ones don't, beyond chance over all words tried.
 
-    Texts that hold a word in the same surroundings are copies of one text and count once.
+    Texts that hold a word in the same surroundings are copies of one text and
+    count once. A beginning must go on in several ways; else a longer one or a
+    whole word says the same more exactly.
     """
     places: dict[bytes, set] = defaultdict(set)
+    tails: dict[bytes, set] = defaultdict(set)
     clean: Counter = Counter()
     for text, bad in sorted(zip(texts, toxic), key=lambda x: not x[1]):
         words = text.decode("utf-8", "replace").lower().encode().translate(LETTERS).split()
@@ -117,6 +120,7 @@ def learn_insults(texts: list[bytes], toxic: list[bool]) -> tuple[set[bytes], se
         for before, word, after in zip([b"", *words], words, [*words[1:], b""]):
             for feature in (word, *(word[:n] + b"*" for n in BEGINNINGS if len(word) >= n)):
                 around.setdefault(feature, before + b" " + after)
+                tails[feature].add(word[len(feature) - 1:len(feature)])
         for feature, context in around.items():
             places[feature].add(context)
     share = sum(toxic) / max(1, len(toxic))
@@ -129,7 +133,8 @@ def learn_insults(texts: list[bytes], toxic: list[bool]) -> tuple[set[bytes], se
         gain = rate * math.log(rate / share) + ((1 - rate) * math.log((1 - rate) / (1 - share)) if rate < 1 else 0)
         return (bad + good) * gain > needed
 
-    found = {f for f, around in places.items() if telling(len(around), clean[f])}
+    found = {f for f, around in places.items()
+             if telling(len(around), clean[f]) and (not f.endswith(b"*") or len(tails[f]) >= 3)}
     return {f for f in found if not f.endswith(b"*")}, {f[:-1] for f in found if f.endswith(b"*")}
 
 
