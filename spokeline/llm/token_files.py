@@ -69,14 +69,15 @@ def encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
             words = text.split(" ")
             words[0] = "\n" + words[0]  # a first word has no space before it; no other word starts with white space
             split.append(words)
-            new.update(w for w in words if w not in _memo)
+            new |= set(words).difference(_memo)
         plain = [w for w in new if w and (w[0] == "\n" or not w[0].isspace())]
         _memo.update(zip(plain, encode([w[1:] if w[0] == "\n" else " " + w for w in plain])))
         out = []
         for text, words in zip(texts, split):
-            # White space after a space belongs to no word; such texts are encoded whole.
-            whole = any(not w or w[0].isspace() for w in words[1:])
-            out.append(encode([text])[0] if whole else b"".join([_memo[w] for w in words]))
+            try:
+                out.append(b"".join(map(_memo.__getitem__, words)))
+            except KeyError:  # white space after a space belongs to no word; such texts are encoded whole
+                out += encode([text])
         return out
 
     _memo.clear()
