@@ -67,11 +67,11 @@ def encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
         split, new = [], set()
         for text in texts:
             words = text.split(" ")
-            words[0] = "\n" + words[0]  # a first word has no space before it; no other word starts with white space
+            words[0] = " " + words[0]  # marks a first word, which has no space before it; no other word holds a space
             split.append(words)
             new |= set(words).difference(_memo)
-        plain = [w for w in new if w and (w[0] == "\n" or not w[0].isspace())]
-        _memo.update(zip(plain, encode([w[1:] if w[0] == "\n" else " " + w for w in plain])))
+        plain = [w for w in new if w and (w[0] == " " or not w[0].isspace())]
+        _memo.update(zip(plain, encode([w[1:] if w[0] == " " else " " + w for w in plain])))
         out = []
         for text, words in zip(texts, split):
             try:
