@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_TOKEN = "~"
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def _field_text(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        text = F.date_format(col, TIMESTAMP_TEXT)
+        # A cast keeps wall time as it is; formatting would pass it through the session zone and merge hours there.
+        text = col.cast("string")
+        text = F.rpad(F.when(F.length(text) == 19, F.concat(text, F.lit("."))).otherwise(text), 26, "0")
     else:
         text = col.cast("string")
     return F.when(col.isNull(), F.lit(NULL_TOKEN)).otherwise(

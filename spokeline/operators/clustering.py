@@ -56,8 +56,7 @@ def kmeans_clusters(profiles: DataFrame, k: int = 6, seed: int = 7, max_steps: i
     """(station_id, cluster) at a k-means fixed point with no empty cluster."""
     work_root(profiles.sparkSession)
     profiles = profiles.checkpoint()
-    n = profiles.count()
-    k = min(k, n)
+    k = min(k, profiles.select(*[f"h{h}" for h in HOURS]).distinct().count())
     if k <= 1:
         # No stations, or one cluster holding every station: trivially a fixed point.
         return profiles.select("station_id", F.lit(0).cast("int").alias("cluster"))
@@ -81,4 +80,6 @@ def kmeans_clusters(profiles: DataFrame, k: int = 6, seed: int = 7, max_steps: i
         assigned = step
         if moved == 0 and not empty:
             break
+    else:
+        raise RuntimeError(f"stations still change clusters after {max_steps} steps")
     return assigned.select("station_id", "cluster")

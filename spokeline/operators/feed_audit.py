@@ -160,6 +160,12 @@ def _entries(obj: Column) -> Column:
     return F.map_entries(F.try_variant_get(obj, "$", "map<string,variant>"))
 
 
+def only_document(text: Column) -> Column:
+    """The JSON value that is all of ``text`` (null if it isn't JSON or more follows), read as an array's only element."""
+    found = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(found) == 1, F.element_at(found, 1))
+
+
 def dead_letters(messages: DataFrame) -> DataFrame:
     """Records that fail to parse cleanly, with the first failing reason.
 
@@ -172,7 +178,7 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     job is a single pass over the records, with no shuffle.
     """
     parsed = evaluated_once(messages.select("topic", "partition", "offset", "timestamp", "value"),
-                            F.try_parse_json(F.col("value").cast("string")), "_v")
+                            only_document(F.col("value").cast("string")), "_v")
     objects = parsed.select(
         "*",
         F.try_variant_get("_v", "$.data.stations", "array<variant>").alias("_stations"),

@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeline.functions.fares import trip_fare
-from spokeline.operators.joins import broadcast_bounded
 from spokeline.schemas import PLAN_COLUMNS, PLAN_HISTORY
 
 HISTORY_COLUMNS = PLAN_COLUMNS + ["valid_from", "valid_to"]
@@ -172,17 +171,20 @@ def effective_intervals(versions: DataFrame) -> DataFrame:
                                          ("plan_id", "valid_from", "price", "price_per_min")])
 
 
-def fares_as_of(trips: DataFrame, versions: DataFrame, max_intervals: int = 100_000) -> DataFrame:
+def fares_as_of(trips: DataFrame, versions: DataFrame) -> DataFrame:
     """Each trip priced under the plan version in force at its start.
 
     The versions fold into non-overlapping intervals (``effective_intervals``),
-    a table about as small as the plan history; after a size check it is
-    broadcast and each trip finds its one interval with a range condition,
-    so trips are never shuffled. Trips with no version in force get nulls.
+    which are listed by the days they touch, so that trips find theirs by an
+    equality on the start date. Trips with no version in force get nulls.
     """
-    spans = broadcast_bounded(effective_intervals(versions), max_intervals, "plan intervals")
     t = trips.select("starttime", "bikeid", "start_station_id", "tripduration")
-    in_force = (spans.start <= t.starttime) & (spans.end.isNull() | (t.starttime < spans.end))
+    last = t.agg(F.max(F.to_date("starttime"))).scalar()
+    spans = effective_intervals(versions)
+    first_day, last_day = F.to_date("start"), F.least(F.coalesce(F.to_date("end"), last), last)
+    spans = spans.where(first_day <= last_day).withColumn("_day", F.explode(F.sequence(first_day, last_day)))
+    in_force = ((F.to_date(t.starttime) == spans["_day"]) & (spans.start <= t.starttime)
+                & (spans.end.isNull() | (t.starttime < spans.end)))
     return t.join(spans, in_force, "left").select(
         "starttime", "bikeid", "start_station_id", "tripduration", "plan_id", "valid_from",
         trip_fare(F.col("price"), F.col("price_per_min"), F.col("tripduration")).alias("fare"))

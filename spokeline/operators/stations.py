@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeline.config import work_root
-from spokeline.operators.joins import broadcast_bounded
 from spokeline.schemas import LANDED_STATUS_COLUMNS
 
 LATEST_STATE_COLUMNS = ["station_id", "window_start", "legacy_id", "num_ebikes_available",
@@ -21,22 +19,16 @@ LATEST_STATE_COLUMNS = ["station_id", "window_start", "legacy_id", "num_ebikes_a
 INFO_ATTRIBUTES = ["name", "latitude", "longitude", "region_id", "capacity"]
 
 
-MAX_STATIONS_BROADCAST = 5_000_000
-
-
 def _latest_candidates(rows: DataFrame, time_column: str) -> DataFrame:
     """Rows holding their station's greatest ``time_column`` (null-safe), found without sorting.
 
-    The greatest time per station is a fixed-width hash aggregate, written
-    once (checkpoint) so its size check and its broadcast read the small
-    result rather than aggregating again; a semi join then keeps the few
-    rows that reach it. Only those candidates go on to the sort-based pick
-    of a whole row.
+    The greatest time per station is a fixed-width hash aggregate; a semi
+    join then keeps the few rows that reach it, by broadcast or shuffle as
+    the aggregate's size suggests at run time. Only those candidates go on to
+    the sort-based pick of a whole row.
     """
-    work_root(rows.sparkSession)
     latest = (rows.groupBy(F.col("station_id").alias("_sid"))
-              .agg(F.max(time_column).alias("_latest")).checkpoint())
-    latest = broadcast_bounded(latest, MAX_STATIONS_BROADCAST, "latest time per station")
+              .agg(F.max(time_column).alias("_latest")))
     return rows.join(latest, (F.col("station_id") == F.col("_sid"))
                      & F.col(time_column).eqNullSafe(F.col("_latest")), "left_semi")
 

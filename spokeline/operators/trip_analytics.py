@@ -233,6 +233,18 @@ def approx_duration_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFr
                     *[F.col("q")[i].alias(name) for i, name in enumerate(DURATION_QUANTILES)]))
 
 
+def top_start_stations(trips: DataFrame, k: int) -> DataFrame:
+    """The k stations with the most departures.
+
+    A count per station is small wherever it is held: tasks count before the
+    shuffle, so a summary with error bounds would save nothing.
+    """
+    return (trips.where(F.col("start_station_id").isNotNull())
+            .groupBy(F.col("start_station_id").alias("station_id"))
+            .agg(F.count(F.lit(1)).cast("double").alias("est_departures"))
+            .orderBy(F.desc("est_departures"), "station_id").limit(k))
+
+
 def approx_distinct_bikes_per_day(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct bikes per start date."""
     return (trips.where(F.col("bikeid").isNotNull() & F.col("starttime").isNotNull())
@@ -261,9 +273,9 @@ def membership_mix_by_station(trips: DataFrame) -> DataFrame:
 
 def trip_counts_cube(trips: DataFrame) -> DataFrame:
     """Trip counts over the cube of membership type, gender and month."""
-    return (trips.withColumn("month", F.month("starttime"))
-            .cube("membership_type", "gender", "month")
-            .agg(F.grouping_id().cast("int").alias("grouping_id"), F.count(F.lit(1)).alias("trips")))
+    counts = trips.groupBy("membership_type", "gender", F.month("starttime").alias("month")).agg(F.count(F.lit(1)).alias("_n"))
+    return (counts.cube("membership_type", "gender", "month")
+            .agg(F.grouping_id().cast("int").alias("grouping_id"), F.sum("_n").alias("trips")))
 
 
 def revenue_by_plan_month(trips: DataFrame, plan_rows: DataFrame,
@@ -282,12 +294,14 @@ def revenue_by_plan_month(trips: DataFrame, plan_rows: DataFrame,
     if plans.limit(max_plans + 1).count() > max_plans:
         raise ValueError(f"more than {max_plans} plan rows to price under")
     terms = plans.select(F.collect_list(F.struct(*plans.columns))).scalar()
-    expanded = per_duration.select("month", "tripduration", "c", F.inline(terms))
+    # The position keeps plan rows apart that are equal in all reported columns.
+    expanded = (per_duration.select("month", "tripduration", "c", F.posexplode(terms).alias("_row", "_plan"))
+                .select("month", "tripduration", "c", "_row", "_plan.*"))
     cents = fare_cents(F.col("price"), F.col("price_per_min"), F.col("tripduration"))
     return (expanded
-            .groupBy("plan_id", "plan_name", "price", "month")
+            .groupBy("_row", "plan_id", "plan_name", "price", "month")
             .agg(F.sum("c").alias("trips"),
-                 cents_to_amount(F.sum(cents * F.col("c"))).alias("revenue")))
+                 cents_to_amount(F.sum(cents * F.col("c"))).alias("revenue")).drop("_row"))
 
 
 def weekday_hour_profile(trips: DataFrame) -> DataFrame:

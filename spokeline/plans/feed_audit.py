@@ -56,5 +56,6 @@ def feed_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     records that pass, for the ingest jobs.
     """
     target = new_work_dir(spark, "dead-letters")
-    audit.dead_letters(tables.feed_messages(spark, folder)).write.partitionBy("topic").parquet(target)
-    return spark.read.parquet(target).select("topic", "partition", "offset", "timestamp", "reason", "value")
+    letters = audit.dead_letters(tables.feed_messages(spark, folder))
+    letters.write.partitionBy("topic").parquet(target)
+    return spark.read.schema(letters.schema).parquet(target).select("topic", "partition", "offset", "timestamp", "reason", "value")

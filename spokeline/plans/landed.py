@@ -27,24 +27,24 @@ def _table_name(prefix: str, work_dir: str) -> str:
     return f"{prefix}_{os.path.basename(work_dir).replace('-', '_')}"
 
 
-def info_daily_extract(spark: SparkSession, folder: str, day: str = INFO_EXTRACT_DAY) -> DataFrame:
-    """Copy one run date of landed information into a daily table, replacing its rows."""
+def info_daily_extract(spark: SparkSession, folder: str, day: str = INFO_EXTRACT_DAY, table: str | None = None) -> DataFrame:
+    """Copy one run date of landed information into a daily table (a new one unless named), replacing its rows."""
     rows = extract_day(tables.info_history(spark, folder), day, S.LANDED_INFO_COLUMNS)
     work = new_work_dir(spark, "info-daily")
-    name = _table_name("info_daily", work)
+    name = table or _table_name("info_daily", work)
     sinks.ensure_table(spark, name, S.LANDED_INFO, work)
     sinks.overwrite_by_position(rows, name)
     return spark.table(name)
 
 
-def status_daily_extract(spark: SparkSession, folder: str, day: str = STATUS_EXTRACT_DAY) -> DataFrame:
-    """Copy one run date of landed status (no legacy_id) into a daily table, replacing that date."""
+def status_daily_extract(spark: SparkSession, folder: str, day: str = STATUS_EXTRACT_DAY, table: str | None = None) -> DataFrame:
+    """Copy one run date of landed status (no legacy_id) into a daily table (a new one unless named), replacing that date."""
     rows = extract_day(tables.status_history(spark, folder), day, STATUS_EXTRACT_COLUMNS)
     schema = S.T.StructType([f for f in S.LANDED_STATUS.fields if f.name != "legacy_id"])
     work = new_work_dir(spark, "status-daily")
-    name = _table_name("status_daily", work)
+    name = table or _table_name("status_daily", work)
     sinks.ensure_table(spark, name, schema, work, partition_by="batch_run_date")
-    sinks.overwrite_by_position(rows, name, only_present_partitions=True)
+    sinks.overwrite_partition(rows, name, "batch_run_date", day)
     return spark.table(name).where(F.col("batch_run_date") == F.lit(day).cast("date"))
 
 

@@ -14,7 +14,6 @@ from spokeline.operators import models, trip_analytics as ta
 from spokeline.operators.clustering import hourly_profiles, kmeans_clusters
 from spokeline.operators.forecasting import classify_membership, hourly_forecast
 from spokeline.operators.network import pagerank, trip_graph
-from spokeline.operators.sketches import approx_top
 from spokeline.sources import tables
 
 STAGED_VIEW = "trips_staged"
@@ -370,13 +369,14 @@ def trip_counts_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REVENUE_BY_PLAN_MONTH_SQL = f"""
-WITH p AS (SELECT DISTINCT * FROM {LATEST_PLANS_SQL} WHERE plan_id IS NOT NULL),
+WITH d AS (SELECT DISTINCT * FROM {LATEST_PLANS_SQL} WHERE plan_id IS NOT NULL),
+p AS (SELECT *, row_number() OVER () AS plan_row FROM d),
 t AS (SELECT strftime(starttime, '%Y-%m') AS month, tripduration FROM trip_records
       WHERE bikeid IS NOT NULL AND starttime IS NOT NULL)
 SELECT p.plan_id, p.name AS plan_name, p.price, t.month, count(*) AS trips,
        CAST(CAST(sum({fare_cents_sql('p.price', 'p.price_per_min', 't.tripduration')}) AS DECIMAL(38,0)) / 100
             AS DECIMAL(26,2)) AS revenue
-FROM t CROSS JOIN p GROUP BY p.plan_id, p.name, p.price, t.month
+FROM t CROSS JOIN p GROUP BY p.plan_row, p.plan_id, p.name, p.price, t.month
 """
 
 
@@ -406,10 +406,8 @@ def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_start_stations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """Busiest departure stations from a bounded-memory frequency summary."""
-    starts = tables.trip_records(spark, folder).where("start_station_id IS NOT NULL")
-    return approx_top(starts, "start_station_id", k).select(
-        F.col("start_station_id").alias("station_id"), F.col("count").cast("double").alias("est_departures"))
+    """Busiest departure stations; ties go to the smaller id."""
+    return ta.top_start_stations(tables.trip_records(spark, folder), k)
 
 
 def station_flow_rank(spark: SparkSession, folder: str) -> DataFrame:

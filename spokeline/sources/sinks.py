@@ -52,6 +52,12 @@ def overwrite_by_position(df: DataFrame, table: str, only_present_partitions: bo
         df.write.insertInto(table, overwrite=True)
 
 
+def overwrite_partition(df: DataFrame, table: str, column: str, value: str) -> None:
+    """Replace one partition of a table with ``df``, also where ``df`` has no rows; other partitions stay."""
+    rows = df.drop(column)
+    df.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = '{value}') SELECT * FROM {{rows}}", rows=rows)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
