@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +28,7 @@ from spokeline.sources.tables import read_table
 
 EXAMPLES = 3000  # labelled texts of each kind that are read to fit the grammar; clean ones up to four times as many
 TOXIC_FROM = 0.7
+SLOTS = 1 << 22  # counters of the first pass over labelled texts
 BEGINNINGS = (4, 5, 6)  # lengths of word beginnings that can be learned, for inflected insults
 
 INSULTS = """idiot idiots moron morons stupid dumb loser losers pathetic disgusting scum trash worthless clown garbage
@@ -100,35 +102,60 @@ def tag_clause(words: list[bytes], insults: set[bytes], threats: set[bytes]) ->
         reported = reported or word in REPORT_WORDS
 
 
+def split_words(text: bytes) -> list[bytes]:
+    return text.decode("utf-8", "replace").lower().encode().translate(LETTERS).split()
+
+
+def features(word: bytes) -> list[bytes]:
+    """A word and its beginnings, which end in an asterisk."""
+    return [word, *(word[:n] + b"*" for n in BEGINNINGS if len(word) >= n)]
+
+
+def slot(feature: bytes) -> int:
+    return zlib.crc32(feature) & (SLOTS - 1)
+
+
 def learn_insults(texts: list[bytes], toxic: list[bool]) -> tuple[set[bytes], set[bytes]]:
     """Words and word beginnings that toxic texts use and clean ones don't, beyond chance over all words tried.
 
     Texts that hold a word in the same surroundings are copies of one text and
     count once. A beginning must go on in several ways; else a longer one or a
-    whole word says the same more exactly.
+    whole word says the same more exactly. The first passes rule out most
+    words, so that surroundings are kept for few.
     """
+    share = sum(toxic) / max(1, len(toxic))
+    if not 0 < share < 1:
+        return set(), set()
+    uses = np.zeros(SLOTS, np.int32)
+    for text, bad in zip(texts, toxic):
+        if bad:
+            uses[list({slot(f) for w in set(split_words(text)) for f in features(w)})] += 1
+    needed = math.log(100 * max(1, np.count_nonzero(uses)))
+    often = uses >= 0.9 * needed / -math.log(share)
+
+    words_of = lambda kind: (split_words(text) for text, bad in zip(texts, toxic) if bad == kind)
+    tried = {f for words in words_of(True) for w in set(words) for f in features(w) if often[slot(f)]}
+    clean: Counter = Counter()
+    for words in words_of(False):
+        clean.update({f for w in set(words) for f in features(w) if f in tried})
+    # Nine of ten texts with the word must be toxic; the first pass never counts too few.
+    tried = {f for f in tried if 9 * clean[f] <= uses[slot(f)]}
+
     places: dict[bytes, set] = defaultdict(set)
     tails: dict[bytes, set] = defaultdict(set)
-    clean: Counter = Counter()
-    for text, bad in sorted(zip(texts, toxic), key=lambda x: not x[1]):
-        words = text.decode("utf-8", "replace").lower().encode().translate(LETTERS).split()
-        if not bad:
-            own = set(words)
-            clean.update(f for f in own | {w[:n] + b"*" for w in own for n in BEGINNINGS if len(w) >= n} if f in places)
-            continue
+    for words in words_of(True):
         around: dict[bytes, bytes] = {}
         for before, word, after in zip([b"", *words], words, [*words[1:], b""]):
-            for feature in (word, *(word[:n] + b"*" for n in BEGINNINGS if len(word) >= n)):
-                around.setdefault(feature, before + b" " + after)
-                tails[feature].add(word[len(feature) - 1:len(feature)])
+            for feature in features(word):
+                if feature in tried:
+                    around.setdefault(feature, before + b" " + after)
+                    tails[feature].add(word[len(feature) - 1:len(feature)])
         for feature, context in around.items():
             places[feature].add(context)
-    share = sum(toxic) / max(1, len(toxic))
-    needed = math.log(100 * max(1, len(places)))
 
     def telling(bad: int, good: int) -> bool:
         rate = bad / (bad + good)
-        if rate < 0.9 or rate <= share or share <= 0:
+        if rate < 0.9 or rate <= share:
             return False
         gain = rate * math.log(rate / share) + ((1 - rate) * math.log((1 - rate) / (1 - share)) if rate < 1 else 0)
         return (bad + good) * gain > needed
@@ -165,8 +192,10 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, examples: int = EXAMP
     pick = lambda kind, most: rows.where(F.col("_toxic") == kind).orderBy(F.xxhash64("_id"), "_id").limit(most)
     chosen = pick(1, examples).unionByName(pick(0, 4 * examples))
     found = documents.join(F.broadcast(chosen), F.col(id_column) == F.col("_id")).select(
-        F.coalesce(F.col(text_column), F.lit("")).alias("text"), "_toxic").toArrow()
-    return fit([t.encode() for t in found.column("text").to_pylist()], [bool(t) for t in found.column("_toxic").to_pylist()])
+        F.encode(F.coalesce(F.col(text_column), F.lit("")), "UTF-8").alias("text"), "_toxic").toArrow()
+    texts, toxic = (found.column(n).to_pylist() for n in ("text", "_toxic"))
+    del found
+    return fit(texts, list(map(bool, toxic)))
 
 
 def score_toxicity(documents: DataFrame, grammar: Grammar, text_column: str = "text", score_column: str = "score") -> DataFrame:
