@@ -8,9 +8,11 @@ without it gets a fresh private folder.
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,9 +52,30 @@ def apply_settings(spark: SparkSession) -> None:
             pass
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Run date and window logic in UTC wall time, whatever the caller's session zone."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Set a session setting for a while, then restore it."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def in_utc(job):
+    """Make a job, a function of the session first, read dates and windows in UTC; the caller's zone is restored after it.
+
+    Spark binds the zone to an expression when a DataFrame is made, so the result stays in UTC when it runs later.
+    """
+    @functools.wraps(job)
+    def run(spark: SparkSession, *args, **kwargs):
+        with session_setting(spark, "spark.sql.session.timeZone", "UTC"):
+            return job(spark, *args, **kwargs)
+    return run
 
 
 _LOCAL_ROOTS: dict[str, str] = {}

@@ -7,6 +7,8 @@ plan row of the current pricing extract, a broadcast of a size-checked side.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +40,8 @@ FACT_COLUMNS = ["trip_key", "trip_duration", "start_time", "stop_time", "start_s
 
 PAY_AS_YOU_GO = "Pay As You Go"
 
-# Most plan rows a fact build carries to every task; the extract holds about a dozen.
-MAX_BROADCAST_PLANS = 100_000
+# Plan rows that a task holds at once while it prices trips; an extract holds about a dozen.
+PLANS_PER_BLOCK = 100_000
 
 
 def rides_with_bike(raw_trips: DataFrame) -> DataFrame:
@@ -136,25 +138,31 @@ def station_dimension(staged_trips: DataFrame) -> DataFrame:
     return per_station.select("station_id", pick("name"), pick("latitude"), pick("longitude"))
 
 
-def trip_facts(staged_trips: DataFrame, plans: DataFrame, with_plan_id: bool = False) -> DataFrame:
+def plan_blocks(plan_rows: DataFrame, block_rows: int = PLANS_PER_BLOCK) -> list[Column]:
+    """Plan rows as array values of about ``block_rows`` structs each: one for any usual extract, at least one."""
+    blocks = max(1, -(-plan_rows.count() // block_rows))
+    block = F.pmod(F.xxhash64(*plan_rows.columns), F.lit(blocks))
+    return [plan_rows.where(block == number).select(F.collect_list(F.struct(*plan_rows.columns))).scalar()
+            for number in range(blocks)]
+
+
+def trip_facts(staged_trips: DataFrame, plans: DataFrame, with_plan_id: bool = False,
+               block_rows: int = PLANS_PER_BLOCK) -> DataFrame:
     """Every staged trip priced under every plan row of the current extract.
 
     The fact grain is (trip, plan row): with n plan rows each trip appears n
     times, and with no plan rows the fact is empty. The plan side is one
-    extract of the plan catalogue: after its size is checked, the plan terms
-    become one array value (a scalar subquery, computed once) and each trip
-    row expands over it. There is no join: trips stream through without a
+    extract of the plan catalogue: its terms become an array value (a scalar
+    subquery, computed once) and each trip row expands over it; an extract of
+    more than ``block_rows`` rows takes several such passes. There is no join: trips stream through without a
     shuffle, and per-trip work (the key) runs once per trip rather than once
     per (trip, plan) pair, which a nested-loop join would not guarantee.
     """
     fee60, rate = fare_units(F.col("price"), F.col("price_per_min"))
     plan_rows = latest_extract(plans).select(
         fee60.alias("_fee60"), rate.alias("_rate"), F.col("plan_id").alias("_plan_id"))
-    if plan_rows.limit(MAX_BROADCAST_PLANS + 1).count() > MAX_BROADCAST_PLANS:
-        raise ValueError(f"the current extract holds more than {MAX_BROADCAST_PLANS} plan rows; "
-                         "a fact of that many rows per trip is not built")
-    terms = plan_rows.select(F.collect_list(F.struct(*plan_rows.columns))).scalar()
-    priced = staged_trips.select(*FACT_COLUMNS, F.inline(terms))
+    priced = reduce(DataFrame.unionAll, [staged_trips.select(*FACT_COLUMNS, F.inline(terms))
+                                         for terms in plan_blocks(plan_rows, block_rows)])
     cols = [F.col(c) for c in FACT_COLUMNS]
     cents = fare_cents_from_units(F.col("_fee60"), F.col("_rate"), F.col("trip_duration"))
     cols.append(cents_to_amount(cents, 16).alias("trip_amount"))

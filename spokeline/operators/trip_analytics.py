@@ -8,12 +8,14 @@ partial row per task; top-k reports sort only the aggregated rows.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeline.functions.fares import cents_to_amount, fare_cents
 from spokeline.functions.geo import EARTH_RADIUS_KM, haversine, is_usable_position
+from spokeline.operators.models import PLANS_PER_BLOCK, plan_blocks
 
 
 def ranked_top(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
@@ -279,29 +281,28 @@ def trip_counts_cube(trips: DataFrame) -> DataFrame:
 
 
 def revenue_by_plan_month(trips: DataFrame, plan_rows: DataFrame,
-                          max_plans: int = 100_000) -> DataFrame:
+                          block_rows: int = PLANS_PER_BLOCK) -> DataFrame:
     """Trips and revenue per current plan row and month, pricing every trip under each plan.
 
     Fares depend only on the plan and the duration, so trips first reduce to
     counts per (month, duration); only those rows expand over the
-    (size-checked) plan rows, carried as one array value, and revenue is
-    fare times count.
+    plan rows, carried in array values of about ``block_rows`` each, and
+    revenue is fare times count.
     """
     per_duration = (trips.where(F.col("starttime").isNotNull())
                     .groupBy(F.date_format("starttime", "yyyy-MM").alias("month"), "tripduration")
                     .agg(F.count(F.lit(1)).alias("c")))
     plans = plan_rows.select("plan_id", F.col("name").alias("plan_name"), "price", "price_per_min")
-    if plans.limit(max_plans + 1).count() > max_plans:
-        raise ValueError(f"more than {max_plans} plan rows to price under")
-    terms = plans.select(F.collect_list(F.struct(*plans.columns))).scalar()
-    # The position keeps plan rows apart that are equal in all reported columns.
-    expanded = (per_duration.select("month", "tripduration", "c", F.posexplode(terms).alias("_row", "_plan"))
-                .select("month", "tripduration", "c", "_row", "_plan.*"))
+    # Block and position keep plan rows apart that are equal in all reported columns.
+    expanded = reduce(DataFrame.unionAll, [
+        per_duration.select("month", "tripduration", "c", F.lit(block).alias("_block"), F.posexplode(terms).alias("_row", "_plan"))
+        .select("month", "tripduration", "c", "_block", "_row", "_plan.*")
+        for block, terms in enumerate(plan_blocks(plans, block_rows))])
     cents = fare_cents(F.col("price"), F.col("price_per_min"), F.col("tripduration"))
     return (expanded
-            .groupBy("_row", "plan_id", "plan_name", "price", "month")
+            .groupBy("_block", "_row", "plan_id", "plan_name", "price", "month")
             .agg(F.sum("c").alias("trips"),
-                 cents_to_amount(F.sum(cents * F.col("c"))).alias("revenue")).drop("_row"))
+                 cents_to_amount(F.sum(cents * F.col("c"))).alias("revenue")).drop("_block", "_row"))
 
 
 def weekday_hour_profile(trips: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeline.config import new_work_dir, use_utc
+from spokeline.config import in_utc, new_work_dir
 from spokeline.operators import feed_audit as audit
 from spokeline.sources import tables
 
@@ -36,15 +36,15 @@ GROUP BY topic, value HAVING count(*) >= 2
 """
 
 
+@in_utc
 def feed_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and hour: records, mean and greatest lag, and late arrivals."""
-    use_utc(spark)
     return audit.delivery_lag(tables.feed_messages(spark, folder))
 
 
+@in_utc
 def late_feed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Status records whose window had closed when they arrived."""
-    use_utc(spark)
     return audit.late_status_records(tables.feed_messages(spark, folder))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline import schemas as S
-from spokeline.config import new_work_dir
+from spokeline.config import in_utc, new_work_dir
 from spokeline.operators import models, stations as st
 from spokeline.operators import rebalancing as rb
 from spokeline.sources import sinks, tables
@@ -177,6 +177,7 @@ FROM w GROUP BY 1, 2
 """
 
 
+@in_utc
 def station_outage_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return st.outage_episodes(tables.status_history(spark, folder))
 
@@ -192,6 +193,7 @@ FROM r GROUP BY station_id, g
 """
 
 
+@in_utc
 def stale_station_reports(spark: SparkSession, folder: str) -> DataFrame:
     return st.stale_reports(tables.status_history(spark, folder))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeline.config import new_work_dir, use_utc
+from spokeline.config import in_utc, new_work_dir
 from spokeline.schemas import RAW_TRIPS
 from spokeline.sources import tables, trip_csv
 
@@ -20,15 +20,15 @@ def load_into(spark: SparkSession, lines: DataFrame, target: str,
     return spark.read.parquet(target).count()
 
 
+@in_utc
 def trip_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed trip files into a fresh raw trips table and return it."""
-    use_utc(spark)
     target = new_work_dir(spark, "trip-csv-load")
     load_into(spark, tables.trip_csv_lines(spark, folder), target)
     return spark.read.schema(RAW_TRIPS).parquet(target)
 
 
+@in_utc
 def trip_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The landed trip file lines that the load rejects."""
-    use_utc(spark)
     return trip_csv.rejected_lines(tables.trip_csv_lines(spark, folder))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.config import new_work_dir
-from spokeline.operators import history as H
 from spokeline.operators import models
 from spokeline.operators import quality as Q
+from spokeline.plans.history import update_plan_history
 from spokeline.plans.trips import STAGED_TRIPS_SQL, STATION_DIMENSION_SQL, TRIP_FACTS_SQL
 from spokeline.sources import tables
 
@@ -88,9 +88,9 @@ def run_checks(staged: DataFrame, facts: DataFrame, dim: DataFrame) -> DataFrame
 
 
 def build_models(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
-    """Stage the sources as views, rebuild the dimension, fact and plan history under ``out``.
+    """Stage the sources as views, rebuild the dimension and fact under ``out`` and update its plan history.
 
-    Each model is written in full (overwrite) and read back by later steps,
+    Dimension and fact are written in full (overwrite) and read back by later steps,
     so a lost executor costs at most the step it was running. Returns the
     table folders by model name.
     """
@@ -104,7 +104,7 @@ def build_models(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     paths = {name: os.path.join(out, name) for name in ("station_dimension", "trip_facts", "plan_history")}
     models.station_dimension(staged).write.mode("overwrite").parquet(paths["station_dimension"])
     models.trip_facts(staged, plans).write.mode("overwrite").parquet(paths["trip_facts"])
-    H.snapshot_history(plans).write.mode("overwrite").parquet(paths["plan_history"])
+    update_plan_history(spark, plans, paths["plan_history"])
     return paths
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeline.config import in_utc
 from spokeline.operators import trip_quality as tq
 from spokeline.schemas import RAW_TRIP_COLUMNS
 from spokeline.sources import tables
 
 
+@in_utc
 def trip_time_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return tq.time_anomalies(tables.trip_records(spark, folder))
 

@@ -6,12 +6,12 @@ shared working root), so they survive the session and any executor.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spokeline.config import session_setting
+
 TARGET_FILE_BYTES = 134_217_728
 
 
@@ -27,20 +27,6 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, path: str
               f"LOCATION '{path}'")
 
 
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str):
-    """Set a session setting for the duration of one write, then restore it."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
 def overwrite_by_position(df: DataFrame, table: str, only_present_partitions: bool = False) -> None:
     """Replace a table's rows with ``df``, binding columns by position.
 
@@ -78,26 +64,26 @@ def compact_partitioned(spark: SparkSession, df: DataFrame, source_bytes: int, t
     """Rewrite ``df`` into ``target`` with files of about ``target_file_bytes`` per partition.
 
     Rows per file follow from the source's bytes per row. Each date gets
-    ``ceil(rows / rows_per_file)`` files; every row is assigned one of its
-    date's files by a hash of its values, and the shuffle runs on (date,
-    file), so a large date spreads over many tasks and each task writes one
-    file. ``maxRecordsPerFile`` caps a file should two buckets share a task.
-    The rows are written unchanged. Returns the number of files planned.
+    ``ceil(rows / rows_per_file)`` files, numbered across dates; a hash of a
+    row's values picks one of its date's files, and each file is one task's
+    output, so a large date spreads over many tasks. Should one row repeat so
+    often that its file doubles, the file is split. The rows are written
+    unchanged. Returns the number of files planned.
     """
     counts = df.groupBy(partition_by).agg(F.count(F.lit(1)).alias("_rows")).cache()
     total_rows = counts.agg(F.sum("_rows")).first()[0] or 0
-    bytes_per_row = max(1.0, source_bytes / max(total_rows, 1))
-    rows_per_file = max(1, int(target_file_bytes / bytes_per_row))
-    per_date = counts.select(partition_by, F.ceil(F.col("_rows") / rows_per_file).alias("_files"))
-    files = per_date.agg(F.sum("_files")).first()[0] or 1
-    counts.unpersist()
-    tagged = (df.join(F.broadcast(per_date), partition_by)
-              .withColumn("_file", F.pmod(F.xxhash64(*df.columns), F.col("_files"))))
-    (tagged.repartition(int(files), partition_by, "_file").drop("_file", "_files")
-     .select(*df.columns)
-     .write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
+    rows_per_file = max(1, int(target_file_bytes / max(1.0, source_bytes / max(total_rows, 1))))
+    files = F.ceil(F.col("_rows") / rows_per_file)
+    per_date = counts.select(F.col(partition_by).alias("_date"), files.alias("_files"),
+                             (F.sum(files).over(Window.orderBy(partition_by)) - files).alias("_first"))
+    planned = int(counts.agg(F.sum(files)).first()[0] or 1)
+    file = F.col("_first") + F.pmod(F.xxhash64(*df.columns), F.col("_files"))
+    (df.join(per_date, F.col(partition_by).eqNullSafe(F.col("_date")))
+     .repartitionById(planned, file.cast("int")).select(*df.columns)
+     .write.mode("errorifexists").option("maxRecordsPerFile", 2 * rows_per_file)
      .partitionBy(partition_by).parquet(target))
-    return int(files)
+    counts.unpersist()
+    return planned
 
 
 def compact_dates(spark: SparkSession, table: str, partition_column: str, dates: list[str],

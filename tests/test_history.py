@@ -133,3 +133,26 @@ def test_fares_as_of_match_a_scan_of_versions(spark, folder):
         want[(s, t["bikeid"], t["start_station_id"], t["tripduration"],
               v["plan_id"] if v else None, v["valid_from"] if v else None, fare)] += 1
     assert Counter(tuple(r) for r in got.collect()) == want
+
+
+def test_stored_history_takes_each_extract_once(spark, sf0001):
+    from spokeline.config import new_work_dir
+    from spokeline.plans.history import update_plan_history
+    plans = spark.read.parquet(os.path.join(sf0001, "pricing_plans.parquet"))
+    runs = sorted(r[0] for r in plans.select("loaded_on").distinct().collect())
+    target = new_work_dir(spark, "stored-history")
+    update_plan_history(spark, plans.where(F.col("loaded_on") < F.lit(runs[-2])), target)
+    update_plan_history(spark, plans, target)
+    got = Counter(tuple(r) for r in update_plan_history(spark, plans, target).collect())
+    assert got == Counter(tuple(r) for r in H.snapshot_history(plans).collect())
+
+
+def test_plans_are_priced_the_same_in_blocks(spark, sf0001):
+    from spokeline.operators import models
+    from spokeline.operators.trip_analytics import revenue_by_plan_month
+    trips = spark.read.parquet(os.path.join(sf0001, "trip_records.parquet"))
+    plans = models.latest_extract(spark.read.parquet(os.path.join(sf0001, "pricing_plans.parquet")))
+    assert plans.count() > 3
+    for build in (lambda **size: models.trip_facts(models.stage_trips(trips), plans, with_plan_id=True, **size),
+                  lambda **size: revenue_by_plan_month(trips, plans, **size)):
+        assert Counter(tuple(r) for r in build(block_rows=3).collect()) == Counter(tuple(r) for r in build().collect())

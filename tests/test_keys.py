@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from spokeline.functions.keys import surrogate_key
 from spokeline.operators import models
 from spokeline.schemas import RAW_TRIPS
-from spokeline.sources.sinks import session_setting
+from spokeline.config import session_setting
 
 # Made-up key fields, including texts that look like the key's own separators and markers.
 texts = st.one_of(st.none(), st.sampled_from(["", "~", ",", "1:", "1:,", "0", "1", "2", "Subscriber", "a,b", "3:abc"]))

@@ -88,3 +88,28 @@ def test_compact_chosen_dates_in_place(spark, sf001):
     files = [f for f in os.listdir(os.path.join(work, "compacted", f"batch_run_date={days[0]}"))
              if f.endswith(".parquet")]
     assert len(files) == 1
+
+
+def test_compacted_files_have_no_slivers(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from spokeline.config import new_work_dir
+    from spokeline.sources import sinks
+    status = spark.read.parquet(os.path.join(sf001, "status_history.parquet"))
+    undated = status.limit(50).withColumn("batch_run_date", F.lit(None).cast("date"))
+    target = new_work_dir(spark, "compact-files")
+    planned = sinks.compact_partitioned(spark, status.union(undated), 1_000_000, target, "batch_run_date", 50_000)
+    written = spark.read.parquet(target)
+    sizes = written.where("batch_run_date IS NOT NULL").groupBy(F.input_file_name()).count()
+    average = status.count() / sizes.count()
+    assert written.count() == status.count() + 50
+    assert len(written.inputFiles()) == planned > 10
+    assert sizes.agg(F.min("count")).first()[0] > average / 3
+
+
+@pytest.mark.parametrize("job", [jobs.station_outage_episodes, jobs.stale_station_reports])
+def test_elapsed_times_ignore_the_session_zone(spark, sf0001, job):
+    from spokeline.config import session_setting
+    want = Counter(tuple(r) for r in job(spark, sf0001).collect())
+    with session_setting(spark, "spark.sql.session.timeZone", "America/New_York"):
+        assert Counter(tuple(r) for r in job(spark, sf0001).collect()) == want
