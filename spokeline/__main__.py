@@ -47,11 +47,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = _session()
 
     if args.command == "nightly":
-        from spokeline.plans.quality import build_models, run_checks
-        paths = build_models(spark, args.tables, args.out)
-        report = run_checks(spark.table("trips_staged"), spark.read.parquet(paths["trip_facts"]),
-                            spark.read.parquet(paths["station_dimension"]))
-        report.write.mode("overwrite").parquet(os.path.join(args.out, "check_report"))
+        from spokeline.plans.quality import nightly_model_build
+        from spokeline.sources.sinks import replace_table
+        report = replace_table(nightly_model_build(spark, args.tables, args.out), os.path.join(args.out, "check_report"))
         report.show(30, truncate=False)
     elif args.command == "load-trips":
         from spokeline.plans.loads import load_into

@@ -13,6 +13,7 @@ from spokeline.operators import quality as Q
 from spokeline.plans.history import update_plan_history
 from spokeline.plans.trips import STAGED_TRIPS_SQL, STATION_DIMENSION_SQL, TRIP_FACTS_SQL
 from spokeline.sources import tables
+from spokeline.sources.sinks import replace_table
 
 
 def _models(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -87,34 +88,28 @@ def run_checks(staged: DataFrame, facts: DataFrame, dim: DataFrame) -> DataFrame
                    Q.count_violations(dim, "station_dimension", Q.DIMENSION_CHECKS)])
 
 
-def build_models(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
-    """Stage the sources as views, rebuild the dimension and fact under ``out`` and update its plan history.
+def build_models(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stage the sources as views, rebuild dimension and fact under ``out`` and update its plan history.
 
-    Dimension and fact are written in full (overwrite) and read back by later steps,
-    so a lost executor costs at most the step it was running. Returns the
-    table folders by model name.
+    Returns staged trips, facts and dimension. The latter two are new versions
+    of the tables at ``out``, read back from what was written, so a failed run
+    leaves the last night's tables whole (``sources.sinks.read_newest`` finds them).
     """
-    raw = tables.trip_records(spark, folder)
     plans = tables.pricing_plans(spark, folder)
-    staged = models.stage_trips(raw)
+    staged = models.stage_trips(tables.trip_records(spark, folder))
     staged.createOrReplaceTempView("trips_staged")
     models.stage_plans(plans).createOrReplaceTempView("plans_staged")
     tables.status_history(spark, folder).createOrReplaceTempView("status_staged")
     tables.info_history(spark, folder).createOrReplaceTempView("info_staged")
-    paths = {name: os.path.join(out, name) for name in ("station_dimension", "trip_facts", "plan_history")}
-    models.station_dimension(staged).write.mode("overwrite").parquet(paths["station_dimension"])
-    models.trip_facts(staged, plans).write.mode("overwrite").parquet(paths["trip_facts"])
-    update_plan_history(spark, plans, paths["plan_history"])
-    return paths
-
-
-def nightly_model_build(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily build: models first, then all 21 checks over what was written."""
-    paths = build_models(spark, folder, new_work_dir(spark, "nightly"))
-    staged = spark.table("trips_staged")
-    facts = spark.read.parquet(paths["trip_facts"])
-    dim = spark.read.parquet(paths["station_dimension"])
-    return run_checks(staged, facts, dim)
+    dim = replace_table(models.station_dimension(staged), os.path.join(out, "station_dimension"))
+    facts = replace_table(models.trip_facts(staged, plans), os.path.join(out, "trip_facts"))
+    update_plan_history(spark, plans, os.path.join(out, "plan_history"))
+    return staged, facts, dim
+
+
+def nightly_model_build(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The daily build into ``out`` (a new folder unless named): models first, then all 21 checks over what was written."""
+    return run_checks(*build_models(spark, folder, out or new_work_dir(spark, "nightly")))
 
 
 def _model_ctes() -> str:

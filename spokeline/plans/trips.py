@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.config import new_work_dir
 from spokeline.operators import models, trip_analytics as ta
 from spokeline.operators.clustering import hourly_profiles, kmeans_clusters
 from spokeline.operators.forecasting import classify_membership, hourly_forecast
 from spokeline.operators.network import pagerank, trip_graph
-from spokeline.sources import tables
+from spokeline.sources import sinks, tables
 
 STAGED_VIEW = "trips_staged"
 
@@ -77,8 +78,9 @@ FROM j GROUP BY id
 """
 
 
-def station_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return _dimension(spark, folder)
+def station_dimension(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rebuild the station dimension at ``target`` (a new table unless named): one row per trip station."""
+    return sinks.replace_table(_dimension(spark, folder), target or new_work_dir(spark, "station-dimension"))
 
 
 # Fare in whole cents from integer ten-thousandths: half up, divided last.
@@ -102,8 +104,10 @@ FROM ({STAGED_TRIPS_SQL}) t CROSS JOIN {LATEST_PLANS_SQL} p
 """
 
 
-def trip_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return models.trip_facts(_staged(spark, folder), tables.pricing_plans(spark, folder))
+def trip_facts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rebuild the fact table at ``target`` (a new one unless named): every staged trip under every current plan row."""
+    facts = models.trip_facts(_staged(spark, folder), tables.pricing_plans(spark, folder))
+    return sinks.replace_table(facts, target or new_work_dir(spark, "trip-facts"))
 
 
 PAYG_SQL = f"""(SELECT max({{'c': curr_date, 'i': plan_id, 'p': price, 'r': price_per_min}}) AS p

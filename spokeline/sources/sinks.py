@@ -6,6 +6,8 @@ shared working root), so they survive the session and any executor.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +53,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def replace_table(df: DataFrame, target: str) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``target``; returns that version.
+
+    Each run writes a folder ``version=<time>`` of its own, so a run that
+    fails leaves the last version whole, and readers of an older one are not
+    disturbed. Old versions stay for the caller to expire.
+    """
+    path = f"{target}/version={time.time_ns()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_newest(spark: SparkSession, target: str) -> DataFrame:
+    """The newest version of a table that ``replace_table`` wrote in full, known by its ``_SUCCESS`` mark."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/version=*/_SUCCESS")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = [status.getPath().getParent().toString() for status in files.globStatus(pattern) or ()]
+    if not versions:
+        raise FileNotFoundError(f"No finished version of a table at {target}")
+    return spark.read.parquet(max(versions))
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path``, through the Hadoop file system."""
     jvm = spark.sparkContext._jvm

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+from spokeline.operators import models
 from spokeline.plans import trips as jobs
+from spokeline.sources import tables
 
 
 def plan_text(df) -> str:
@@ -12,7 +14,8 @@ def plan_text(df) -> str:
 
 
 def test_fact_expands_plan_terms_without_joining_trips(spark, sf001):
-    plan = plan_text(jobs.trip_facts(spark, sf001))
+    plan = plan_text(models.trip_facts(models.stage_trips(tables.trip_records(spark, sf001)),
+                                       tables.pricing_plans(spark, sf001)))
     assert "Generate inline(Subquery" in plan
     for join in ("SortMergeJoin", "CartesianProduct", "BroadcastNestedLoopJoin", "ShuffledHashJoin"):
         assert join not in plan
@@ -34,7 +37,7 @@ def test_hub_counts_aggregate_before_the_shuffle(spark, sf001):
 
 
 def test_dimension_sorts_only_distinct_endpoints(spark, sf001):
-    plan = plan_text(jobs.station_dimension(spark, sf001))
+    plan = plan_text(models.station_dimension(models.stage_trips(tables.trip_records(spark, sf001))))
     first_exchange = plan.rfind("Exchange")
     assert "HashAggregate" in plan[first_exchange:], "endpoints are reduced before the first shuffle"
 
