@@ -38,7 +38,7 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
         _powers.clear()
         up, down = np.full(size, _BASE, U64), np.full(size, _INVERSE, U64)
         up[0] = down[0] = 1
-        _powers[size] = np.cumprod(up), np.cumprod(down)
+        _powers[size] = np.cumprod(up, out=up), np.cumprod(down, out=down)
     return _powers[size]
 
 
