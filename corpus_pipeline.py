@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.config import new_work_dir
@@ -24,19 +24,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where(F.col("_toxicity") < toxicity.TOXIC_FROM).drop("_toxicity")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents with ``_row``, a hash of all columns: ids may be missing or repeated, and then don't tell rows apart."""
+    return docs.withColumn("_row", F.xxhash64(*docs.columns))
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; of rows that repeat it, one."""
-    keep = simhash.near_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("doc_id").isNull().alias("_none")).distinct()
-    kept = docs.join(keep, (F.coalesce("doc_id", F.lit(-1)) == F.col("_id")) & (F.col("doc_id").isNull() == F.col("_none")), "left_semi")
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64(*docs.columns))
-    return kept.withColumn("_row", F.row_number().over(first)).where("_row = 1").drop("_row")
+    """One document of each group of near copies: that with the smallest id, or one without an id if none has any."""
+    rows = with_row_key(docs)
+    ranked = rows.select(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row").alias("rank"), "text")
+    keep = simhash.near_copies(ranked, id_column="rank").select("component_id._row").distinct()
+    return rows.dropDuplicates(["_row"]).join(keep, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
-    found = decontamination.find_benchmark(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0")
-    return docs.join(found.select(F.col("doc_id").alias("_id")).distinct(), F.expr("doc_id <=> _id"), "left_anti")
+    rows = with_row_key(docs)
+    found = decontamination.find_benchmark(rows, read_table(spark, sf_dir, "benchmark"), id_column="_row").where("n_hit > 0")
+    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
