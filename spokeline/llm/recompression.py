@@ -84,7 +84,6 @@ def symbol_anchors(width: int):
     """The anchor of each window: of its interior symbols of the highest round, the last with the least name."""
 
     def choose(codes, counts, spans: SpanHash, starts):
-        low = U64((1 << 24) - 1)
         anchor, place = np.zeros(len(codes), U64), np.full(len(codes), -1)
         rounds = list(recompress(codes, counts, width))
         for step in range(len(rounds) - 1, -1, -1):
@@ -92,8 +91,7 @@ def symbol_anchors(width: int):
             ok = right - left <= width
             name, left, right = name[ok], left[ok], right[ok]
             if len(name):
-                value = (name & ~low) | (low - left.astype(U64))
-                number = np.argsort(value)
+                number = len(name) - 1 - np.argsort(name[::-1], kind="stable")  # by name, the last of equal ones first
                 best = least_over(np.maximum(right - width, 0), left, np.argsort(number).astype(U64), len(codes))
                 fresh = (place < 0) & (best < U64(len(name)))
                 at = number[best[fresh].astype(np.int64)]

@@ -23,6 +23,7 @@ from spokeline.sources.tables import read_table
 
 LENGTH = 100
 ANCHOR = 24  # bytes whose hash places a segment; shorter ones recur by chance, longer ones cut more segments
+PLACE_BITS = 24  # low bits of a hash that give way to its place while the least is sought
 
 
 def sort_suffixes(data: np.ndarray, depth: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -80,16 +81,30 @@ def common_prefixes(order: np.ndarray, ranks: list[np.ndarray], data: np.ndarray
     return shared
 
 
-def byte_anchors(length: int):
-    """The anchor of each window: its last least hash of ``ANCHOR`` bytes (fewer in very short windows)."""
-    size = min(ANCHOR, length)
+def last_least(values: np.ndarray, width: int, place_bits: int = PLACE_BITS) -> np.ndarray:
+    """The place of the last least value of each stretch of ``width``, by start.
+
+    Values are compared without their lowest bits, which hold the place. It
+    counts from the start of a block of stretches, so that it fits however
+    many values there are.
+    """
+    place_bits = max(place_bits, (2 * width).bit_length())
+    low, block = U64((1 << place_bits) - 1), (1 << place_bits) - width
+    found = np.zeros(max(0, len(values) - width + 1), np.int64)
+    for begin in range(0, len(found), block):
+        part = values[begin:begin + block + width - 1]
+        least = window_minimum((part & ~low) | (low - np.arange(len(part), dtype=U64)), width)
+        found[begin:begin + block] = begin + (low - (least & low)).astype(np.int64)
+    return found
+
+
+def byte_anchors(length: int, size: int = ANCHOR, place_bits: int = PLACE_BITS):
+    """The anchor of each window: its last least hash of ``size`` bytes (fewer in very short windows)."""
+    size = min(size, length)
 
     def choose(codes, counts, spans: SpanHash, starts):
         grams = spans.every(size)
-        low = U64((1 << 24) - 1)
-        place = low - np.arange(len(grams), dtype=U64)
-        least = window_minimum((grams & ~low) | place, length - size + 1)[starts]
-        anchor = (low - (least & low)).astype(np.int64)
+        anchor = last_least(grams, length - size + 1, place_bits)[starts]
         return grams[anchor], anchor
 
     return choose
