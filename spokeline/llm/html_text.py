@@ -3,8 +3,9 @@
 Markup says most: text in an article or main element is kept, and menus,
 footers, forms, adverts, comments and the like are dropped wherever they
 stand. For pages that declare no main part, the boilerplate of their host is
-found with a suffix array over the text of its pages: long strings that
-several pages share are removed, and unique runs stay.
+found in the text of all its pages: long strings that several pages share are
+removed, and unique runs stay. Strings are counted by hash over all tasks, so
+a host may have any number of pages.
 """
 
 from __future__ import annotations
@@ -18,13 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.llm.hashing import U64, SpanHash, byte_codes, column, mix, text_chunks
+from spokeline.llm.repeats import covered, find_segments, to_batch
 from spokeline.llm.storage import written
-from spokeline.llm.suffix_arrays import common_prefixes, sort_suffixes
+from spokeline.llm.suffix_arrays import byte_anchors
 from spokeline.sources.tables import read_table
 
 SHARED_BYTES = 30  # length from which a string that other pages of the host share counts as boilerplate
 SHARED_PAGES = 3
-SHARD_PAGES = 500  # pages of a host whose text one suffix array holds
+ANCHOR_BYTES = 12  # length of the part by which a string is first sought on other pages
+PLACES = "string long, page long, start int, windows int"
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
                     r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
@@ -92,41 +96,66 @@ def read_blocks(page: str) -> tuple[list[str], bool]:
     return (main_blocks, True) if main_blocks else (loose, False)
 
 
-def shared_bytes(pages: list[bytes], length: int = SHARED_BYTES, least: int = SHARED_PAGES) -> list[np.ndarray]:
-    """For each page, which of its bytes a string of ``length`` bytes covers that ``least`` or more pages hold."""
-    data = np.frombuffer(b"\0".join(pages) + b"\0", np.uint8)
-    order, ranks = sort_suffixes(data, length)
-    label = np.empty(len(data), np.int64)
-    label[order] = np.cumsum(common_prefixes(order, ranks, data, length) < length)
-    ends = np.cumsum([len(p) + 1 for p in pages])
-    page = np.searchsorted(ends, np.arange(len(data)), "right")
-    full = np.arange(len(data)) + length < ends[page]
-    pairs = np.unique(np.stack([label[full], page[full]]), axis=1)
-    often = np.bincount(pairs[0], minlength=label.max(initial=0) + 1) >= least
-    starts = np.flatnonzero(full & often[label])
-    edges = np.zeros(len(data) + length + 1, np.int64)
-    np.add.at(edges, starts, 1)
-    np.add.at(edges, starts + length, -1)
-    covered = np.cumsum(edges)[:len(data)] > 0
-    return [covered[e - len(p) - 1:e - 1] for p, e in zip(pages, ends)]
+def on_several_pages(places: DataFrame, least: int) -> DataFrame:
+    """The places of strings that ``least`` or more pages hold."""
+    often = places.select("string", "page").distinct().groupBy("string").count().where(F.col("count") >= least)
+    return places.join(often, "string", "left_semi")
 
 
-def unique_runs(block: bytes, covered: np.ndarray) -> str:
-    """The words of a block that are not covered as a whole."""
-    return " ".join(w.group().decode() for w in re.finditer(rb"\S+", block) if not covered[w.start():w.end()].all())
+def shared_strings(pages: DataFrame, length: int = SHARED_BYTES, least: int = SHARED_PAGES) -> DataFrame:
+    """Where pages (host, page, text) hold strings of ``length`` bytes that ``least`` or more pages of their host hold.
+
+    Returns page and found, an array of runs (start, windows) of such strings.
+    Each string has an anchor, a part chosen by its content alone. Where few
+    pages of the host have the anchor, few have the string, so only the
+    others are counted one by one.
+    """
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_chunks(batches):
+            anchor, _, owner, start, windows = find_segments(*byte_codes(texts), length, byte_anchors(length, ANCHOR_BYTES))
+            host = column(batch, "host").view(U64)[owner]
+            yield to_batch(PLACES, string=mix(anchor ^ host).view(np.int64), page=column(batch, "page")[owner],
+                           start=start, windows=windows)
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_chunks(batches):
+            hosts, keys = column(batch, "host").view(U64), column(batch, "page")
+            for host, page, text, found in zip(hosts, keys, texts, batch.column("found").to_pylist()):
+                start = np.concatenate([np.arange(f["start"], f["start"] + f["windows"]) for f in found])
+                string = mix(SpanHash(byte_codes([text])[0]).every(length)[start] ^ host)
+                yield to_batch(PLACES, string=string.view(np.int64), page=np.full(len(start), page), start=start,
+                               windows=np.ones(len(start)))
+
+    def by_page(places: DataFrame) -> DataFrame:
+        return on_several_pages(places, least).groupBy("page").agg(F.collect_set(F.struct("start", "windows")).alias("found"))
+
+    likely = by_page(written(pages.mapInArrow(anchors, PLACES), "page-anchors"))
+    return by_page(written(pages.join(likely, "page").select("host", "page", "text", "found").mapInArrow(strings, PLACES),
+                           "page-strings"))
+
+
+def unique_runs(block: bytes, shared: np.ndarray) -> str:
+    """The words of a block that are not shared as a whole."""
+    return " ".join(w.group().decode() for w in re.finditer(rb"\S+", block) if not shared[w.start():w.end()].all())
 
 
-def strip_host(table: pa.Table) -> pa.Table:
+def strip_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the host's boilerplate from pages without a declared main part."""
-    pages = [[b.encode() for b in (blocks or [])] for blocks in table.column("blocks").to_pylist()]
-    texts = []
-    for blocks, covered in zip(pages, shared_bytes([b"\n".join(p) for p in pages])):
-        at, kept = 0, []
-        for block in blocks:
-            kept.append(unique_runs(block, covered[at:at + len(block)]))
-            at += len(block) + 1
-        texts.append("\n\n".join(k for k in kept if k))
-    return table.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    for batch in batches:
+        texts = []
+        for blocks, found in zip(batch.column("blocks").to_pylist(), batch.column("found").to_pylist()):
+            page = [b.encode() for b in blocks]
+            shared = np.zeros(sum(len(b) + 1 for b in page), bool)
+            for start, end in covered(found, SHARED_BYTES):
+                shared[start:end] = True
+            at, kept = 0, []
+            for block in page:
+                kept.append(unique_runs(block, shared[at:at + len(block)]))
+                at += len(block) + 1
+            texts.append("\n\n".join(k for k in kept if k))
+        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
+                                         ["page_id", "url", "text"])
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -135,7 +164,7 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     Character references are decoded, white space in a block becomes one
     space, and blocks are joined by an empty line. Null and empty pages give
     an empty text; pages with a null address count as one host; repeated rows
-    stay repeated.
+    stay repeated, and count as one page.
     """
     kind = pages.schema[id_column].dataType.simpleString()
 
@@ -150,13 +179,11 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
 
     rows = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
     read = written(rows.mapInArrow(run, f"page_id {kind}, url string, text string, blocks array<string>"), "page-blocks")
-    # A large host is dealt out over several suffix arrays.
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
-    loose = read.where("blocks is not null").withColumn("host", host)
-    sizes = loose.groupBy("host").agg(F.ceil(F.count("*") / SHARD_PAGES).alias("shards"))
-    stripped = (loose.join(sizes, "host").withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), "shards"))
-                .select("page_id", "url", "blocks", "host", "shard").groupBy("host", "shard")
-                .applyInArrow(strip_host, f"page_id {kind}, url string, text string"))
+    loose = read.where("blocks is not null").withColumn("page", F.xxhash64("page_id", "url", "blocks"))
+    shared = shared_strings(loose.select(F.xxhash64(host).alias("host"), "page", F.array_join("blocks", "\n").alias("text")))
+    stripped = (loose.join(shared, "page", "left").select("page_id", "url", "blocks", "found")
+                .mapInArrow(strip_shared, f"page_id {kind}, url string, text string"))
     return read.where("blocks is null").select("page_id", "url", "text").unionByName(stripped)
 
 

@@ -30,5 +30,14 @@ def test_host_boilerplate_goes_where_nothing_is_declared(spark):
     assert text[20] == banner and text[21] == text[22] == "" and text[None] == text[23] == "Big & small\n\nOne two three\n\nFour five"
 
 
+def test_boilerplate_on_few_pages_of_a_large_host(spark):
+    banners = {i: f"Notice {prose(5000 + i // 3, 12)}" for i in range(30)}  # each on three pages
+    pairs = {i: f"Series {prose(6000 + i // 2, 12)}" for i in range(30, 40)}  # each on two, so not boilerplate
+    rows = [(i, f"http://h.example/{i}", f"<div>{banners.get(i) or pairs.get(i, '')}</div><p>{prose(i, 30)}</p>") for i in range(1200)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {
+        i: f"{pairs[i]}\n\n{prose(i, 30)}" if i in pairs else prose(i, 30) for i in range(1200)}
+
+
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
