@@ -90,8 +90,11 @@ def first_words(text: Column, count: Column) -> Column:
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, with their own columns: repeated as often as taken, the last one of a source cut."""
-    taken = mix_sources(documents, **options).where("taken > 0").select(
+    """The documents of the mix, with their own columns: repeated as often as taken, the last one of a source cut.
+
+    Documents without words use up no budget and stay once.
+    """
+    taken = mix_sources(documents, **options).where("taken > 0 or size = 0").select(
         F.col("doc_id").alias("_id"), F.col("checksum").alias("_checksum"), F.col("size").alias("_size"),
         F.col("taken").alias("_taken"))
     # Rows equal in id and text take equal amounts but for the one that is cut; number them to pair them up.
@@ -100,7 +103,8 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
         Window.partitionBy("_id", "_checksum").orderBy(F.desc("_taken"))))
     rows = documents.withColumn("_key", F.xxhash64(F.coalesce("text", F.lit("")))).withColumn("_row", turn("doc_id", "_key"))
     joined = rows.join(taken, F.expr("doc_id <=> _id and _key = _checksum and _row = _turn"))
-    copies = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
+    times = F.when(F.col("_size") == 0, 1).otherwise(F.ceil(F.col("_taken") / F.col("_size"))).cast("int")
+    copies = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), times)))
     words = F.least(F.col("_size"), F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")).cast("int")
     text = F.when(words == F.col("_size"), F.col("text")).otherwise(first_words(F.col("text"), words))
     return copies.withColumn("text", text).select(*documents.columns)

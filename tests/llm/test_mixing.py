@@ -56,11 +56,17 @@ def test_order_of_rows_does_not_matter(spark):
 
 def test_mixed_texts_hold_the_words_taken(spark):
     frame = spark.createDataFrame(rows(), SCHEMA)
-    words = sum(len(r.text.encode().split()) for r in mixed_documents(frame).collect())
+    words = sum(len((r.text or "").encode().split()) for r in mixed_documents(frame).collect())
     assert words == sum(r.taken for r in mix_sources(frame).collect())
     assert mixed_documents(frame).columns == frame.columns
 
 
+def test_documents_without_words_stay_once(spark):
+    mixed = mixed_documents(spark.createDataFrame([*rows(), (901, " \n", "en", "a", 0)], SCHEMA)).collect()
+    assert sorted((r.doc_id, r.text or "") for r in mixed if not (r.text or "").split()) == [
+        (1, ""), (2, ""), (900, ""), (901, " \n")]
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert mix_sources(none).count() == mixed_documents(none).count() == 0
