@@ -195,16 +195,18 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, shingle: int
                    .withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
     # One row of the matrix for each distinct set.
     classes = sets.where("size > 0").groupBy("key").agg(F.min("row").alias("row"), F.min("doc_id").alias("least"))
-    entries = (sets.select("row", "size", "first").join(classes.select("row"), "row", "left_semi")
-               .select("row", "size", F.explode("first").alias("shingle")))
+    entries = (sets.select("row", "first").join(classes.select("row"), "row", "left_semi")
+               .select("row", F.explode("first").alias("shingle")))
     blocks = entries.groupBy("shingle").agg(F.min("row").alias("block"), F.count("*").alias("rows")).where("rows > 1")
-    members = written(entries.join(blocks, "shingle").select("block", "row", "size").distinct(), "shingle-blocks")
-    sizes = members.groupBy("block").agg(F.ceil(F.greatest(
+    # Written, so that Spark knows how few rows are left and needn't shuffle the others' texts to join them.
+    members = written(entries.join(blocks, "shingle").select("block", "row").distinct(), "shingle-blocks")
+    cells = members.join(sets.select("row", "size"), "row").groupBy("block").agg(F.ceil(F.greatest(
         F.count("*") / CELL_ROWS, F.sum("size") / CELL_SHINGLES)).cast("int").alias("cells"))
     own = F.pmod(F.xxhash64("row"), "cells").cast("int")
-    dealt = (members.join(sizes, "block").withColumn("own", own)
-             .select("block", "row", "own", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("other"))
-             .select(F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other")).alias("anchor"), "row"))
+    dealt = written(members.join(cells, "block").withColumn("own", own)
+                    .select("block", "row", "own", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("other"))
+                    .select(F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other")).alias("anchor"), "row"),
+                    "shingle-cells")
     links = (dealt.join(sets.select("row", "text"), "row").repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(link_blocks(shingle, percent), "a long, b long"))
     roots = connected_components(links)
