@@ -7,8 +7,8 @@ of the incidence matrix with its transpose; most of it can't matter:
 1. Documents with equal sets are one row of the matrix.
 2. If a row's shingles are put in one order for all rows, rarer ones first, two
    rows can link only if they share one of their first few, whose number
-   follows from the row's size. Rows that share such a shingle form a block
-   with the first row that has it.
+   follows from the row's size. Rows of similar size that share such a shingle
+   form a block with the first row among them.
 3. Within a block, overlaps are added up over blocks of columns. Pairs of rows
    whose overlap can't reach the bound that their sizes set are given up, and
    with the last of them the rest of the columns.
@@ -18,6 +18,7 @@ A block of many rows is dealt out as pairs of cells, so that no task holds it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -197,9 +198,15 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, shingle: int
     classes = sets.where("size > 0").groupBy("key").agg(F.min("row").alias("row"), F.min("doc_id").alias("least"))
     entries = (sets.select("row", "first").join(classes.select("row"), "row", "left_semi")
                .select("row", F.explode("first").alias("shingle")))
-    blocks = entries.groupBy("shingle").agg(F.min("row").alias("block"), F.count("*").alias("rows")).where("rows > 1")
+    common_to_rows = entries.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1").select("shingle")
+    # Sets that link differ by one size band at most: a row is at home in its own and a guest in the next one.
+    band = F.floor(F.log(F.col("size")) / (max(math.log(100 / percent), 0.01) * 1.000001))
+    placed = written(entries.join(common_to_rows, "shingle", "left_semi").join(sets.select("row", band.alias("own")), "row")
+                     .select("shingle", "row", "own", F.explode(F.array("own", F.col("own") + 1)).alias("band")), "shared-shingles")
+    blocks = (placed.groupBy("shingle", "band").agg(F.min("row").alias("block"), F.count("*").alias("rows"), F.max("own").alias("home"))
+              .where("rows > 1 and home = band").select("shingle", "band", "block"))
     # Written, so that Spark knows how few rows are left and needn't shuffle the others' texts to join them.
-    members = written(entries.join(blocks, "shingle").select("block", "row").distinct(), "shingle-blocks")
+    members = written(placed.join(blocks, ["shingle", "band"]).select("block", "row").distinct(), "shingle-blocks")
     cells = members.join(sets.select("row", "size"), "row").groupBy("block").agg(F.ceil(F.greatest(
         F.count("*") / CELL_ROWS, F.sum("size") / CELL_SHINGLES)).cast("int").alias("cells"))
     own = F.pmod(F.xxhash64("row"), "cells").cast("int")
