@@ -7,8 +7,11 @@ of the incidence matrix with its transpose; most of it can't matter:
 1. Documents with equal sets are one row of the matrix.
 2. If a row's shingles are put in one order for all rows, rarer ones first, two
    rows can link only if they share one of their first few, whose number
-   follows from the row's size. Rows of similar size that share such a shingle
-   form a block with the first row among them.
+   follows from the row's size. Where many rows of similar size share such a
+   shingle, they form a block with the first of them. Where few do, each two are
+   a pair, given up if their shingles can't overlap enough: of those that fall
+   into one slot, two rows share no more than the one with fewer has. The rest
+   join the block of their first row.
 3. Within a block, overlaps are added up over blocks of columns. Pairs of rows
    whose overlap can't reach the bound that their sizes set are given up, and
    with the last of them the rest of the columns.
@@ -35,6 +38,7 @@ from spokeline.sources.tables import read_table
 SHINGLE = 5
 PERCENT = 80
 SLOTS = 1 << 20  # counters that find common shingles, whatever the size of the corpus
+FEW = 8  # rows that share a shingle and are paired one by one; more form a block
 CELL_ROWS = 2048  # a larger block is split, as is one with more shingles than this:
 CELL_SHINGLES = 1 << 22
 ROWS, COLUMNS = 512, 2048  # what one partial product holds
@@ -78,8 +82,37 @@ def first_shingles(hashes: np.ndarray, counts: np.ndarray, common: np.ndarray, p
     return hashes[order][place < np.repeat(wanted, counts)], wanted
 
 
+def slot_sizes(hashes: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """How many shingles of each set fall into each of 64 slots, or more so that about 8 to 16 do; empty if one holds over 255."""
+    bits = np.maximum(6, np.ceil(np.log2(np.maximum(counts, 1) / 16))).astype(np.int64)
+    ends = np.cumsum(1 << bits)
+    begins = ends - (1 << bits)
+    slot = (hashes >> np.repeat(64 - bits, counts).astype(U64)).astype(np.int64) + np.repeat(begins, counts)
+    sizes = np.bincount(slot, minlength=int(ends[-1]) if len(ends) else 0)
+    return [b"" if part.max() > 255 else part.astype(np.uint8).tobytes() for part in np.split(sizes, ends[:-1]) if len(part)]
+
+
+def overlap_at_most(one: bytes, other: bytes) -> float:
+    """A bound on what two sets share, from their slots' sizes."""
+    if not one or not other:
+        return math.inf
+    a, b = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    return int(np.minimum(a, b.reshape(len(a), -1).sum(axis=1)).sum())
+
+
+def possible_pairs(percent: int):
+    """The task that keeps the pairs of rows that their slots' sizes allow to link."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(n).to_pylist() for n in ("size", "other_size", "slots", "other_slots")))
+            keep = [100 * min(n, m) >= percent * max(n, m) and (100 + percent) * overlap_at_most(a, b) >= percent * (n + m)
+                    for n, m, a, b in rows]
+            yield batch.select(["block", "row"]).filter(pa.array(keep, pa.bool_()))
+    return run
+
+
 def list_sets(shingle: int, percent: int, common: np.ndarray):
-    """The task that reduces each text to its set's size, a 128-bit key and first shingles; the text stays for later."""
+    """The task that reduces each text to its set's size, a 128-bit key, slots and first shingles; the text stays for later."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
             hashes, counts = shingle_sets(texts, shingle)
@@ -91,8 +124,9 @@ def list_sets(shingle: int, percent: int, common: np.ndarray):
             first, number = first_shingles(hashes, counts, common, percent)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text"), pa.array(counts), pa.array([k.tobytes() for k in keys], pa.binary()),
+                 pa.array(slot_sizes(hashes, counts), pa.binary()),
                  pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(number)).astype(np.int32)), pa.array(first.view(np.int64)))],
-                ["doc_id", "text", "size", "key", "first"])
+                ["doc_id", "text", "size", "key", "slots", "first"])
     return run
 
 
@@ -192,7 +226,7 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, shingle: int
             F.sum("times")).collect():
         common[slot] = times.bit_length()
     sets = written(texts.mapInArrow(list_sets(shingle, percent, common.astype(np.uint8)),
-                                    f"doc_id {kind}, text string, size long, key binary, first array<long>")
+                                    f"doc_id {kind}, text string, size long, key binary, slots binary, first array<long>")
                    .withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
     # One row of the matrix for each distinct set.
     classes = sets.where("size > 0").groupBy("key").agg(F.min("row").alias("row"), F.min("doc_id").alias("least"))
@@ -203,10 +237,18 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, shingle: int
     band = F.floor(F.log(F.col("size")) / (max(math.log(100 / percent), 0.01) * 1.000001))
     placed = written(entries.join(common_to_rows, "shingle", "left_semi").join(sets.select("row", band.alias("own")), "row")
                      .select("shingle", "row", "own", F.explode(F.array("own", F.col("own") + 1)).alias("band")), "shared-shingles")
-    blocks = (placed.groupBy("shingle", "band").agg(F.min("row").alias("block"), F.count("*").alias("rows"), F.max("own").alias("home"))
-              .where("rows > 1 and home = band").select("shingle", "band", "block"))
+    groups = (placed.groupBy("shingle", "band").agg(F.min("row").alias("block"), F.count("*").alias("rows"), F.max("own").alias("home"))
+              .where("rows > 1 and home = band").select("shingle", "band", "block", "rows"))
+    grouped = placed.join(groups, ["shingle", "band"])
+    few = (grouped.where(F.col("rows") <= FEW).groupBy("shingle", "band").agg(F.sort_array(F.collect_list("row")).alias("all"))
+           .select("all", F.explode("all").alias("block")).select("block", F.explode("all").alias("row"))
+           .where("block < row").distinct())
+    about = lambda row, size, slots: sets.select(F.col("row").alias(row), F.col("size").alias(size), F.col("slots").alias(slots))
+    pairs = (few.join(about("block", "size", "slots"), "block").join(about("row", "other_size", "other_slots"), "row")
+             .mapInArrow(possible_pairs(percent), "block long, row long"))
     # Written, so that Spark knows how few rows are left and needn't shuffle the others' texts to join them.
-    members = written(placed.join(blocks, ["shingle", "band"]).select("block", "row").distinct(), "shingle-blocks")
+    members = written(grouped.where(F.col("rows") > FEW).select("block", "row").unionByName(
+        pairs.select("block", F.explode(F.array("block", "row")).alias("row"))).distinct(), "shingle-blocks")
     cells = members.join(sets.select("row", "size"), "row").groupBy("block").agg(F.ceil(F.greatest(
         F.count("*") / CELL_ROWS, F.sum("size") / CELL_SHINGLES)).cast("int").alias("cells"))
     own = F.pmod(F.xxhash64("row"), "cells").cast("int")
@@ -217,10 +259,10 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, shingle: int
     links = (dealt.join(sets.select("row", "text"), "row").repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(link_blocks(shingle, percent), "a long, b long"))
     roots = connected_components(links)
-    grouped = (classes.join(roots, F.col("row") == F.col("node"), "left")
-               .select("key", "least", F.coalesce("root", "row").alias("root")))
-    smallest = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
-    found = grouped.join(smallest, "root").select("key", "component_id")
+    parts = (classes.join(roots, F.col("row") == F.col("node"), "left")
+             .select("key", "least", F.coalesce("root", "row").alias("root")))
+    smallest = parts.groupBy("root").agg(F.min("least").alias("component_id"))
+    found = parts.join(smallest, "root").select("key", "component_id")
     return sets.select("doc_id", "size", "key").join(found, "key", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
