@@ -37,8 +37,8 @@ from spokeline.sources.tables import read_table
 
 SHINGLE = 5
 PERCENT = 80
-SLOTS = 1 << 20  # counters that find common shingles, whatever the size of the corpus
-FEW = 8  # rows that share a shingle and are paired one by one; more form a block
+SLOTS, SLOT_PART = 1 << 20, 1 << 16  # counters that find common shingles, whatever the size of the corpus
+FEW = 16  # rows that share a shingle and are paired one by one; more form a block
 CELL_ROWS = 2048  # a larger block is split, as is one with more shingles than this:
 CELL_SHINGLES = 1 << 22
 ROWS, COLUMNS = 512, 2048  # what one partial product holds
@@ -63,16 +63,35 @@ def shingle_sets(texts: list[bytes], shingle: int = SHINGLE) -> tuple[np.ndarray
 
 
 def count_slots(shingle: int):
-    """The task that names the slots which its texts fill far more often than others."""
+    """The task that counts how many of its sets' shingles fall into each slot, in parts of the table of slots."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times = np.zeros(SLOTS, np.int64)
         for _, texts in text_chunks(batches):
             times += np.bincount((shingle_sets(texts, shingle)[0] & U64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
-        often = np.flatnonzero(times > 4 * times.mean() + 4)
-        yield to_batch("slot int, times long", slot=often, times=times[often])
+        yield to_batch("part int, times binary", part=np.arange(SLOTS // SLOT_PART),
+                       times=[t.astype(np.uint32).tobytes() for t in times.reshape(-1, SLOT_PART)])
     return run
 
 
+def add_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The task that adds up the counts of whole parts."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, times in zip(batch.column("part").to_pylist(), batch.column("times").to_pylist()):
+            sums[part] = sums.get(part, 0) + np.frombuffer(times, np.uint32).astype(np.int64)
+    yield to_batch("part int, times binary", part=list(sums), times=[t.tobytes() for t in sums.values()])
+
+
+def common_slots(texts: DataFrame, shingle: int) -> np.ndarray:
+    """How far each slot's count stands out from chance, in steps that double it; only shingles that many texts share do so."""
+    parts = texts.select("text").mapInArrow(count_slots(shingle), "part int, times binary")
+    times = np.zeros((SLOTS // SLOT_PART, SLOT_PART))
+    for part, sums in parts.repartition("part").mapInArrow(add_slots, "part int, times binary").collect():
+        times[part] = np.frombuffer(sums, np.int64)
+    times = times.ravel()
+    return np.log2(np.maximum(1, (times - times.mean()) / (2 * math.sqrt(times.mean()) + 1))).astype(np.uint8)
+
+
 def first_shingles(hashes: np.ndarray, counts: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Of each set the shingles, rarer ones first, of which one must be shared with any set it links to; their number."""
     wanted = np.where(counts > 0, counts - -(-percent * counts // 100) + 1, 0)
@@ -111,6 +130,30 @@ def possible_pairs(percent: int):
     return run
 
 
+def possible_rows(percent: int):
+    """The task that keeps the rows of each block that could link with another one, by their slots' sizes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, least=5000):
+            anchor, size, slots = table.column("anchor").to_numpy(), table.column("size").to_numpy(), table.column("slots").to_pylist()
+            begins = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+            keep = np.zeros(len(anchor), bool)
+            for a, b in zip(begins, np.append(begins[1:], len(anchor))):
+                width = min(map(len, slots[a:b]))
+                if not width:
+                    keep[a:b] = True  # a set without slots could link with any
+                    continue
+                held = np.stack([np.frombuffer(s, np.uint8).reshape(width, -1).sum(axis=1, dtype=np.uint16) for s in slots[a:b]])
+                step = max(1, (1 << 23) // held.size)
+                for first in range(0, b - a, step):
+                    some = slice(first, first + step)
+                    most = np.minimum(held[some, None], held[None]).sum(axis=2, dtype=np.int64)
+                    able = (100 + percent) * most >= percent * (size[a:b][some, None] + size[None, a:b])
+                    keep[a:b][some] = able.sum(axis=1) > 1  # each row could link with itself
+            yield table.select(["anchor", "row"]).filter(pa.array(keep)).combine_chunks().to_batches()[0] if keep.any() else (
+                to_batch("anchor long, row long", anchor=[], row=[]))
+    return run
+
+
 def list_sets(shingle: int, percent: int, common: np.ndarray):
     """The task that reduces each text to its set's size, a 128-bit key, slots and first shingles; the text stays for later."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,11 +264,8 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, shingle: int
     """
     kind = documents.schema[id_column].dataType.simpleString()
     texts = documents.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    common = np.zeros(SLOTS, np.int64)
-    for slot, times in texts.select("text").mapInArrow(count_slots(shingle), "slot int, times long").groupBy("slot").agg(
-            F.sum("times")).collect():
-        common[slot] = times.bit_length()
-    sets = written(texts.mapInArrow(list_sets(shingle, percent, common.astype(np.uint8)),
+    common = common_slots(texts, shingle)
+    sets = written(texts.mapInArrow(list_sets(shingle, percent, common),
                                     f"doc_id {kind}, text string, size long, key binary, slots binary, first array<long>")
                    .withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
     # One row of the matrix for each distinct set.
@@ -252,10 +292,11 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, shingle: int
     cells = members.join(sets.select("row", "size"), "row").groupBy("block").agg(F.ceil(F.greatest(
         F.count("*") / CELL_ROWS, F.sum("size") / CELL_SHINGLES)).cast("int").alias("cells"))
     own = F.pmod(F.xxhash64("row"), "cells").cast("int")
-    dealt = written(members.join(cells, "block").withColumn("own", own)
-                    .select("block", "row", "own", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("other"))
-                    .select(F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other")).alias("anchor"), "row"),
-                    "shingle-cells")
+    dealt = (members.join(cells, "block").withColumn("own", own)
+             .select("block", "row", "own", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("other"))
+             .select(F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other")).alias("anchor"), "row"))
+    dealt = written(dealt.join(about("row", "size", "slots"), "row").repartition("anchor").sortWithinPartitions("anchor")
+                    .mapInArrow(possible_rows(percent), "anchor long, row long"), "shingle-cells")
     links = (dealt.join(sets.select("row", "text"), "row").repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(link_blocks(shingle, percent), "a long, b long"))
     roots = connected_components(links)
