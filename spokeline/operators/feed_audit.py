@@ -59,8 +59,8 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
 
 
 def document_last_updated(value: Column) -> Column:
-    """The document's ``last_updated`` when the value is valid JSON holding an integer there."""
-    v = F.try_parse_json(value.cast("string"))
+    """The document's ``last_updated`` when the value is one JSON document, and nothing more, with an integer there."""
+    v = only_document(value.cast("string"))
     field = F.try_variant_get(v, "$.last_updated", "variant")
     return F.when(F.schema_of_variant(field) == "BIGINT", F.try_variant_get(field, "$", "bigint"))
 
@@ -213,3 +213,26 @@ def clean_records(messages: DataFrame) -> DataFrame:
     """The records that pass every dead-letter check, for the ingest jobs."""
     bad = dead_letters(messages).select("topic", "partition", "offset")
     return messages.join(bad, ["topic", "partition", "offset"], "left_anti")
+
+
+def audit_landed_status(messages: DataFrame, expected: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per window: how the landed status rows differ from those that the records give.
+
+    ``expected`` and ``landed`` have the landed table's columns; all but the
+    run date count, null equal to null. Both sides go through one aggregation
+    that counts each distinct row, so repeats of a row meet before the
+    shuffle. Windows without a status record are left out, since nothing says
+    what they should hold.
+    """
+    columns = [c for c in S.LANDED_STATUS_COLUMNS if c != "batch_run_date"]
+    windows = (messages.where(F.col("topic") == S.STATUS_TOPIC)
+               .select(F.window("timestamp", "10 minutes").start.cast("timestamp_ntz").alias("window_start")).distinct())
+    side = lambda rows, due, there: rows.select(*columns, F.lit(due).alias("due"), F.lit(there).alias("there"))
+    rows = (side(expected, 1, 0).unionByName(side(landed, 0, 1)).groupBy(*columns)
+            .agg(F.max("due").alias("due"), F.sum("there").alias("there")))
+    counts = rows.groupBy("window_start").agg(
+        F.sum("due").alias("expected"), F.sum("there").alias("landed"),
+        F.count_if(F.expr("due = 1 and there = 0")).alias("missing"), F.count_if(F.col("due") == 0).alias("unexpected"),
+        F.sum(F.greatest(F.col("there") - 1, F.lit(0))).alias("repeated"))
+    return windows.join(counts, "window_start", "left").na.fill(0).select(
+        "window_start", *[F.col(c).cast("bigint").alias(c) for c in ("expected", "landed", "missing", "unexpected", "repeated")])

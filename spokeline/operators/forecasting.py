@@ -20,7 +20,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeline.functions.geo import haversine
@@ -122,3 +122,53 @@ def classify_membership(trips: DataFrame, cutoff: str = FORECAST_FROM, end: str
     return scored.select("starttime", "bikeid", "start_station_id", "end_station_id", "tripduration",
                          p.alias("p_customer"),
                          F.when(p >= 0.5, "Customer").otherwise("Subscriber").alias("predicted"))
+
+
+WINDOW_STEP = "INTERVAL 10 MINUTES"
+LEAD_TIME = "INTERVAL 1 HOUR"
+RECENT_LEVELS = 3
+SMOOTHING = [step / 10 for step in range(11)]
+
+
+def station_levels(status: DataFrame) -> DataFrame:
+    """Each station's mean number of available bikes per window; repeated rows count once."""
+    return (status.where(F.col("station_id").isNotNull() & F.col("num_bikes_available").isNotNull()).distinct()
+            .groupBy("station_id", "window_start").agg(F.avg("num_bikes_available").alias("level")))
+
+
+def known_levels(levels: DataFrame, last: Column) -> DataFrame:
+    """What is known of a station an hour before each window up to ``last``: its latest level, and the mean of the latest few.
+
+    A level is the latest one known from an hour after its window until an
+    hour after the station's next window, so each level names the windows it
+    serves and no window searches for its level.
+    """
+    by_time = Window.partitionBy("station_id").orderBy("window_start")
+    lead = F.expr(LEAD_TIME)
+    known = levels.select(
+        "station_id", F.col("level").alias("latest"), F.avg("level").over(by_time.rowsBetween(1 - RECENT_LEVELS, 0)).alias("recent"),
+        (F.col("window_start") + lead).alias("since"),
+        F.coalesce(F.lead("window_start").over(by_time) + lead - F.expr(WINDOW_STEP), last).alias("until"))
+    until = F.least("until", last)
+    return known.where(F.col("since") <= until).select(
+        "station_id", "latest", "recent", F.explode(F.sequence("since", until, F.expr(WINDOW_STEP))).alias("window_start"))
+
+
+def availability_forecast(status: DataFrame, since: str) -> DataFrame:
+    """Each station's expected bikes in every window from ``since`` on, from what was known an hour before.
+
+    The forecast lies between the latest known level, which follows real
+    change, and the mean of the latest few, which evens out chance. How far it
+    leans to the mean is learned from the windows before the first forecast
+    one, by the mean absolute error; without any, the latest level is repeated.
+    """
+    levels = station_levels(status)
+    windows = status.select("window_start").distinct()
+    first = F.lit(since).cast("timestamp_ntz")
+    known = known_levels(levels, windows.select(F.max("window_start")).scalar())
+    blend = lambda weight: F.greatest(F.col("latest") + weight * (F.col("recent") - F.col("latest")), F.lit(0.0))
+    errors = (known.where(F.col("window_start") < first).join(levels, ["station_id", "window_start"])
+              .agg(*[F.avg(F.abs(blend(w) - F.col("level"))) for w in SMOOTHING]).first())
+    weight = 0.0 if errors[0] is None else min(zip(errors, SMOOTHING))[1]
+    return (known.where(F.col("window_start") >= first).join(windows, "window_start", "left_semi")
+            .select("station_id", "window_start", blend(weight).alias("predicted")))

@@ -180,3 +180,48 @@ def station_info_changes(info: DataFrame) -> DataFrame:
     return starts.select(
         "station_id", *INFO_ATTRIBUTES, F.col("window_start").alias("valid_from"),
         F.lead("window_start").over(w).alias("valid_to"))
+
+
+def conformed_stations(dimension: DataFrame, status: DataFrame, info: DataFrame) -> DataFrame:
+    """Every station that trips or feeds know, with both ids.
+
+    ``dimension`` has the trip stations. A feed station is the trip station
+    whose id equals the ``legacy_id`` of its latest status; several may share
+    one, and each keeps its row. The feed's description comes first, the trip
+    side fills what it lacks.
+    """
+    feed = (latest_station_state(status).select("station_id", "legacy_id")
+            .join(latest_station_info(info), "station_id", "left").withColumnRenamed("station_id", "feed_station_id"))
+    f, t = feed.alias("f"), dimension.alias("t")
+    first = lambda c: F.coalesce(f"f.{c}", f"t.{c}").alias(c)
+    return f.join(t, F.col("f.legacy_id") == F.col("t.station_id"), "full").select(
+        F.coalesce("t.station_id", "f.legacy_id").alias("station_id"), "f.feed_station_id",
+        first("name"), first("latitude"), first("longitude"), "f.region_id", "f.capacity",
+        F.col("t.station_id").isNotNull().alias("in_trips"), F.col("f.feed_station_id").isNotNull().alias("in_feed"))
+
+
+def unmet_demand(status: DataFrame, trips: DataFrame, windows_per_hour: int = 6) -> DataFrame:
+    """Departures that each station loses per day while it rents but has no bikes.
+
+    ``trips`` are rides with a bike. An empty window loses what the station's
+    trips of that hour of day come to in one window, on average over the days
+    from the first trip to the last. Demand is counted per station and hour
+    before it meets the windows. A station without a trip station id has no
+    known demand (null); one without trips at those hours loses none.
+    """
+    per_window = (status.where(F.col("station_id").isNotNull()).groupBy("station_id", "window_start")
+                  .agg(F.max((F.col("is_renting") == 1).cast("int")).alias("renting"),
+                       F.max("num_bikes_available").alias("most"), F.min("num_bikes_available").alias("least")))
+    empty = (per_window.where("renting = 1 and most = 0 and least = 0")
+             .groupBy("station_id", F.to_date("window_start").alias("day"), F.hour("window_start").alias("hour"))
+             .agg(F.count("*").alias("windows")))
+    starts = trips.where(F.col("starttime").isNotNull())
+    days = starts.select(F.datediff(F.max(F.to_date("starttime")), F.min(F.to_date("starttime"))) + 1).scalar()
+    usual = (starts.where(F.col("start_station_id").isNotNull())
+             .groupBy(F.col("start_station_id").alias("legacy_id"), F.hour("starttime").alias("hour")).agg(F.count("*").alias("trips")))
+    ids = latest_station_state(status).select("station_id", "legacy_id")
+    lost = F.sum(F.col("windows") * F.coalesce("trips", F.lit(0)))
+    return (empty.join(ids, "station_id").join(usual, ["legacy_id", "hour"], "left").groupBy("station_id", "legacy_id", "day")
+            .agg(F.sum("windows").alias("empty_windows"), lost.alias("lost"))
+            .select("station_id", "day", "empty_windows", F.when(
+                F.col("legacy_id").isNotNull(), F.coalesce(F.col("lost") / (days * windows_per_hour), F.lit(0.0))).alias("lost_departures")))

@@ -359,3 +359,27 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
     return joined.where(moved).select(
         "bikeid", prev_end.alias("from_station_id"), F.col("start_station_id").alias("to_station_id"),
         prev_stop.alias("left_at"), F.col("starttime").alias("picked_at"))
+
+
+def monthly_report(trips: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per calendar month: trips, trips per day with trips, the longest ride, the busiest hour and the busiest station.
+
+    ``trips`` are raw-named rides with a bike. Counts per hour and per station
+    are added up before each month picks its greatest, ties to the earliest
+    hour and the smallest station id.
+    """
+    month = F.date_format("starttime", "yyyy-MM").alias("month")
+    dated = trips.where(F.col("starttime").isNotNull())
+    hourly = dated.groupBy(month, F.to_date("starttime").alias("day"), F.hour("starttime").alias("hour")).agg(F.count("*").alias("n"))
+    days = hourly.groupBy("month").agg(F.sum("n").alias("trips"), F.count_distinct("day").alias("days"))
+    busiest = hourly.groupBy("month", "hour").agg(F.sum("n").alias("n")).groupBy("month").agg(
+        (-F.max(F.struct("n", -F.col("hour")))["col2"]).alias("busiest_hour"))
+    stations = (dated.where(F.col("start_station_id").isNotNull()).groupBy(month, "start_station_id").agg(F.count("*").alias("n"))
+                .groupBy("month").agg((-F.max(F.struct("n", -F.col("start_station_id")))["col2"]).alias("top_station_id")))
+    measured = with_usable_positions(dated)
+    longest = measured.groupBy(month).agg(F.max(trip_distance_km(measured)).alias("longest_km"))
+    names = dimension.select(F.col("station_id").alias("top_station_id"), F.col("name").alias("top_station_name"))
+    return (days.join(busiest, "month").join(stations, "month", "left").join(longest, "month", "left")
+            .join(names, "top_station_id", "left")
+            .select("month", "trips", (F.col("trips") / F.col("days")).alias("trips_per_day"), "longest_km",
+                    F.col("busiest_hour").cast("int").alias("busiest_hour"), "top_station_id", "top_station_name"))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.config import in_utc, new_work_dir
 from spokeline.operators import feed_audit as audit
+from spokeline.plans.feeds import status_backfill_rows
 from spokeline.sources import tables
+from spokeline.streaming import ingest, layers
 
 
 def feed_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +61,21 @@ def feed_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     letters = audit.dead_letters(tables.feed_messages(spark, folder))
     letters.write.partitionBy("topic").parquet(target)
     return spark.read.schema(letters.schema).parquet(target).select("topic", "partition", "offset", "timestamp", "reason", "value")
+
+
+@in_utc
+def landed_status_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per window: rows that the landed status table lacks, holds without cause, or holds more than once."""
+    messages = tables.feed_messages(spark, folder)
+    return audit.audit_landed_status(messages, status_backfill_rows(messages), tables.status_history(spark, folder))
+
+
+@in_utc
+def feed_schema_registry(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Every field and JSON type of the feed documents, with when it was seen.
+
+    ``work_dir`` holds the registry; a later run adds the records that it has
+    not seen yet.
+    """
+    records = ingest.read_feed_stream(spark, tables.table_source(spark, folder, "feed_messages"))
+    return layers.register_fields(spark, records, work_dir or new_work_dir(spark, "feed-fields"))

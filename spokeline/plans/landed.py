@@ -11,6 +11,8 @@ from spokeline import schemas as S
 from spokeline.config import in_utc, new_work_dir
 from spokeline.operators import models, stations as st
 from spokeline.operators import rebalancing as rb
+from spokeline.operators.forecasting import availability_forecast
+from spokeline.plans.trips import STATION_DIMENSION_SQL
 from spokeline.sources import sinks, tables
 
 INFO_EXTRACT_DAY = "2024-06-24"
@@ -238,3 +240,46 @@ def rebalancing_needs(spark: SparkSession, folder: str, horizon: int = 3) -> Dat
 def station_rebalancing_plan(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:
     """Truck moves that bring each region's stations to their expected demand for the next hours."""
     return rb.plan_moves(rebalancing_needs(spark, folder, horizon))
+
+
+def conformed_station_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """One station table for trips and feeds, with the ids of both."""
+    dimension = models.station_dimension(models.stage_trips(tables.trip_records(spark, folder)))
+    return st.conformed_stations(dimension, tables.status_history(spark, folder), tables.info_history(spark, folder))
+
+
+CONFORMED_STATION_DIMENSION_SQL = f"""
+WITH t AS ({STATION_DIMENSION_SQL}), f AS (
+  SELECT s.station_id AS feed_station_id, s.legacy_id, i.* EXCLUDE (station_id)
+  FROM ({LATEST_STATION_STATE_SQL}) s LEFT JOIN ({LATEST_STATION_INFO_SQL}) i USING (station_id))
+SELECT coalesce(t.station_id, f.legacy_id) AS station_id, f.feed_station_id, coalesce(f.name, t.name) AS name,
+       coalesce(f.latitude, t.latitude) AS latitude, coalesce(f.longitude, t.longitude) AS longitude, f.region_id, f.capacity,
+       t.station_id IS NOT NULL AS in_trips, f.feed_station_id IS NOT NULL AS in_feed
+FROM f FULL JOIN t ON f.legacy_id = t.station_id
+"""
+
+
+def unmet_bike_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures lost per station and day while a station has no bikes."""
+    return st.unmet_demand(tables.status_history(spark, folder), models.rides_with_bike(tables.trip_records(spark, folder)))
+
+
+UNMET_BIKE_DEMAND_SQL = f"""
+WITH starts AS (SELECT * FROM trip_records WHERE bikeid IS NOT NULL AND starttime IS NOT NULL),
+span AS (SELECT date_diff('day', min(starttime)::DATE, max(starttime)::DATE) + 1 AS days FROM starts),
+empty AS (SELECT station_id, window_start FROM status_history WHERE station_id IS NOT NULL GROUP BY ALL
+  HAVING bool_or(is_renting = 1) AND max(num_bikes_available) = 0 AND min(num_bikes_available) = 0),
+priced AS (SELECT e.station_id, e.window_start::DATE AS day, CASE WHEN l.legacy_id IS NOT NULL THEN
+    (SELECT count(*) FROM starts t WHERE t.start_station_id = l.legacy_id AND hour(t.starttime) = hour(e.window_start))
+    / (SELECT days FROM span) / 6 END AS lost
+  FROM empty e JOIN ({LATEST_STATION_STATE_SQL}) l USING (station_id))
+SELECT station_id, day, count(*) AS empty_windows, sum(lost) AS lost_departures FROM priced GROUP BY ALL
+"""
+
+
+FORECAST_WINDOWS_FROM = "2024-06-25 00:00:00"
+
+
+def bike_availability_forecast(spark: SparkSession, folder: str, since: str = FORECAST_WINDOWS_FROM) -> DataFrame:
+    """Each station's bikes an hour ahead, for every landed window from ``since`` on."""
+    return availability_forecast(tables.status_history(spark, folder), since)

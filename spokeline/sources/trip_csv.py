@@ -66,10 +66,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                         *[typed[n].alias(n) for n in typed], bad.alias("_rejected"))
 
 
-def load_trips(lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """Trip rows of every accepted line (repeated lines all stay)."""
+def load_trips(lines: DataFrame, pattern: str = DEFAULT_PATTERN, more_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Trip rows of every accepted line (repeated lines all stay), with columns of the line such as ``file_path`` if asked for."""
     parsed = parse_lines(data_lines(lines, pattern))
-    return parsed.where(~F.col("_rejected")).select(*RAW_TRIPS.fieldNames())
+    return parsed.where(~F.col("_rejected")).select(*RAW_TRIPS.fieldNames(), *more_columns)
 
 
 def rejected_lines(lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
