@@ -38,14 +38,33 @@ tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 DROPPED = frozenset("nav footer aside form button select menu dialog head".split())
 MAIN = frozenset(("article", "main"))
-# Words in a class, id or role that mark something other than the article.
-ASIDE = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?
-|complementary|contentinfo|cookies?|disqus|footer|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related
-|replies|search|share|sharing|sidebar|social|sponsor|sponsored|subscribe|widget)\b""", re.I | re.X)
-MAIN_HINT = re.compile(r"""role\s*=\s*["']?main\b|itemprop\s*=\s*["']?articleBody\b""", re.I)
+# Names in a class, id or role that mark something other than the article, and words that may go with them (site-footer).
+ASIDE = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary
+contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo related replies
+search share sharing sidebar social sponsor sponsored subscribe widget""".split())
+BESIDE = ASIDE | frozenset("""area article bar block bottom box buttons container left list links main page posts primary
+right secondary section site top wrapper""".split())
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+NAMED = ("class", "id", "role")
 SPACE = re.compile(r"\s+")
 
 
+def roles(attributes: str) -> tuple[bool, bool]:
+    """Whether an element's attributes declare it the main part, and whether they name something beside it.
+
+    A name counts as a whole: ``comments`` or ``site-footer``, but neither
+    ``has-comments`` nor ``notice-board``.
+    """
+    main = beside = False
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name, names = name.lower(), "".join(values).lower().split()
+        main |= name == "role" and "main" in names or name == "itemprop" and "articlebody" in names
+        if name in NAMED:
+            parts = [set(re.split("[-_]+", n)) for n in names]
+            beside |= any(p <= BESIDE and not p.isdisjoint(ASIDE) for p in parts)
+    return main, beside and not main
+
+
 def read_blocks(page: str) -> tuple[list[str], bool]:
     """The page's blocks of text outside dropped elements, and whether they come from a declared main part."""
     main_blocks: list[str] = []
@@ -68,7 +87,7 @@ def read_blocks(page: str) -> tuple[list[str], bool]:
         name = (m[3] or "").lower()
         if not name:
             continue
-        if dropped and not (name in MAIN and not m[2] and not mains):  # a main part ends what was never closed
+        if dropped and not (name in MAIN and not m[2] and not mains and not main_blocks):  # the main part ends what was never closed
             if name == dropped:
                 depth += -1 if m[2] else 1
                 if not depth:
@@ -84,12 +103,15 @@ def read_blocks(page: str) -> tuple[list[str], bool]:
                 del mains[mains.index(name):]
         elif name in VOID or m[4].endswith("/"):
             continue
-        elif name in DROPPED or name == "header" and not mains or name not in ("body", "html") and ASIDE.search(m[4]):
-            close()
-            dropped, depth = name, 1
-        elif name in MAIN or MAIN_HINT.search(m[4]):
+        main, beside = roles(m[4])
+        if main or name in MAIN and name not in mains:
             close()
             mains.append(name)
+        elif name in DROPPED or name == "header" and not mains or name not in ("body", "html") and beside:
+            close()
+            dropped, depth = name, 1
+        elif name in MAIN:
+            mains.append(name)  # an article in an article: its end isn't that of the outer one
     if not dropped:
         text.append(page[at:])
     close()

@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 from spokeline.config import new_work_dir
 from spokeline.llm import perfect_hash
 from spokeline.llm.hashing import U64, mix
-from spokeline.llm.repeats import keyed
+from spokeline.llm.repeats import LAST, keyed
 from spokeline.sources.tables import read_table
 
 END_ID = 0
@@ -55,8 +55,8 @@ def encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     if definition in _encoders:
         return _encoders[definition]
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # text that looks like a special token is text
-    kind = id_type(tokenizer)
+    kind, settings = id_type(tokenizer), json.loads(definition)
+    special = [token["content"] for token in settings.get("added_tokens") or ()]
 
     def encode(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -75,14 +75,16 @@ def encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
         out = []
         for text, words in zip(texts, split):
             try:
+                if any(token in text for token in special):
+                    raise KeyError
                 out.append(b"".join(map(_memo.__getitem__, words)))
-            except KeyError:  # white space after a space belongs to no word; such texts are encoded whole
+            except KeyError:  # white space after a space belongs to no word, nor do special tokens; such texts are encoded whole
                 out += encode([text])
         return out
 
     _memo.clear()
     _encoders.clear()
-    _encoders[definition] = encode_words if splits_at_spaces(json.loads(definition)) else encode
+    _encoders[definition] = encode_words if splits_at_spaces(settings) else encode
     return _encoders[definition]
 
 
@@ -165,8 +167,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Each document from the files, found by its key: doc_id, copy, start, n_tokens and ids_crc32.
 
     ``start`` counts the ids of all documents before it; the checksum is that
-    of the ids as little-endian unsigned 32-bit integers. A null id comes
-    back as the largest long.
+    of the ids as little-endian unsigned 32-bit integers.
     """
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,7 +184,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     starts = shards.select("shard", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("before"))
     rows = shards.mapInArrow(look_up, "shard long, doc_id long, copy int, begins long, n_tokens long, ids_crc32 long")
     return rows.join(starts, "shard").select(
-        "doc_id", "copy", (F.col("before") + F.col("begins")).alias("start"), "n_tokens", "ids_crc32")
+        F.when(F.col("doc_id") != LAST, F.col("doc_id")).alias("doc_id"), "copy", (F.col("before") + F.col("begins")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def default_tokenizer() -> str:

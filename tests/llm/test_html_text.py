@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import html
+import random
+import re
+
 from spokeline.llm.html_text import extract_text, read_blocks
 from tests.llm.samples import prose
 
@@ -19,6 +23,50 @@ def test_declared_article():
     assert read_blocks("") == ([], False)
 
 
+def test_articles_stay_whatever_their_class_says():
+    assert read_blocks('<article class="post has-comments"><p>Body text.</p></article>') == (["Body text."], True)
+    assert read_blocks('<article class="notice"><p class="notice-board-history">A</p><p id=intro data-x=share>B</p></article>') == (["A", "B"], True)
+    assert read_blocks('<main class=no-sidebar><article id="ad"><p>C</p><div class="site-footer">x</div></article></main>') == (["C"], True)
+    assert read_blocks('<article>D</article><div id="comments"><article class="comment">Nice</article></div>') == (["D"], True)
+
+
+def random_page(rng: random.Random) -> tuple[str, list[str]]:
+    """A made-up page and the blocks that belong to its article, whose parts nest, lack quotes and lack end tags."""
+    words = lambda: " ".join(rng.choice(("tea", "Salt &amp; sea", "r&eacute;d", "<b>bold</b>", "a\n  b", "5 &lt; 6")) for _ in range(rng.randrange(1, 6)))
+    plain = lambda text: " ".join(html.unescape(re.sub("<[^>]*>", "", text)).split())
+    quote = lambda name: rng.choice((f'"{name}"', f"'{name}'", name))
+    kept = ("post", "has-comments", "notice-board", "with-sidebar", "adsorption", "shared", "research")
+    gone = ("ad", "comments", "site-footer", "cookie-notice", "share", "sidebar-right")
+
+    def inside(depth: int) -> tuple[str, list[str]]:
+        out, blocks = "", []
+        for _ in range(rng.randrange(1, 5)):
+            text, kind = words(), rng.randrange(6)
+            if kind < 2:
+                out += f"<p class={quote(rng.choice(kept))} data-x=share>{text}" + rng.choice(("", "</p>"))
+                blocks.append(plain(text))
+            elif kind == 2:
+                out += f"<div {rng.choice(('class', 'id'))}={quote(rng.choice(gone))}><div>{text}</div><p>{words()}</div>"
+            elif kind == 3:
+                out += rng.choice(("<nav>{}</nav>", "<aside><ul><li>{}</ul></aside>", "<form>{}</form>", "<script>{}</script>")).format(text)
+            elif depth:
+                part, more = inside(depth - 1)
+                out += f"<section id={quote(rng.choice(kept))}>{part}</section>"
+                blocks += more
+        return out, blocks
+
+    body, blocks = inside(3)
+    return (f"<html><head><title>{words()}</title></head><body class={quote('page')}><header>{words()}</header><nav>{words()}</nav>"
+            f"<article class={quote(rng.choice(kept + gone))}>{body}</article><footer>{words()}</footer></body></html>"), blocks
+
+
+def test_random_pages():
+    rng = random.Random(8)
+    for _ in range(500):
+        page, blocks = random_page(rng)
+        assert read_blocks(page)[0] == blocks or not blocks, page
+
+
 def test_host_boilerplate_goes_where_nothing_is_declared(spark):
     banner = "Welcome to the one and only page about everything"
     rows = [(i, f"http://h.example/{i}", f"<div>{banner}</div><p>{prose(i, 30)}</p>") for i in range(8)]

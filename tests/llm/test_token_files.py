@@ -15,19 +15,19 @@ from tests.llm.samples import documents, odd_texts
 
 def test_round_trip(spark):
     # Made-up texts with white space of every kind and a string that looks like a special token.
-    texts = [*odd_texts(6), (80, " two  spaces \n and\ttabs "), (81, "<|endoftext|> is text"), (82, "  x  y"),
+    texts = [*odd_texts(6), (80, " two  spaces \n and\ttabs "), (81, "<|endoftext|> is text"), (86, "a<|endoftext|>b c"), (87, "x!?\n\n\ny it's I'LL Ünï_9% \n"), (82, "  x  y"),
              (83, " "), (84, "don't  we'll\n\n 12 345"), (85, "a \x1c b")]
     tokenizer = Tokenizer.from_file(token_files.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     path = new_work_dir(spark, "token-test")
     token_files.write_token_files(documents(spark, texts), path, token_files.default_tokenizer())
     got = sorted(token_files.read_token_files(spark, path).collect(), key=lambda r: r.start)
     ordered = sorted(((2**63 - 1 if i is None else i, zlib.crc32((t or "").encode()), t or "") for i, t in texts))
     start = 0
+    assert tokenizer.encode("<|endoftext|> is text", add_special_tokens=False).ids == [50256, 318, 2420]
     assert len(got) == len(texts)
     for row, (doc, _, text) in zip(got, ordered):
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
-        assert (row.doc_id, row.start, row.n_tokens, row.ids_crc32) == (doc, start, len(ids), zlib.crc32(ids.tobytes()))
+        assert (2**63 - 1 if row.doc_id is None else row.doc_id, row.start, row.n_tokens, row.ids_crc32) == (doc, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
 
 
