@@ -183,7 +183,7 @@ def learn_insults(labelled: DataFrame, share: float) -> list[bytes]:
         return []
     uses = written(labelled.where("toxic").select("text").mapInArrow(toxic_uses, "feature binary, place long, rest binary")
                    .groupBy("feature").agg(F.count_distinct("place").alias("bad"), F.count_distinct("rest").alias("rests")), "toxic-words")
-    needed = math.log(100 * max(1, uses.count()))
+    needed = math.log(max(1, uses.count()))  # about one of all words could pass by chance
     # Nine of ten texts with the word must be toxic, and even if all are, chance must be ruled out.
     often = uses.where((F.col("bad") >= 0.9 * needed / -math.log(share)) & ((F.col("rests") >= 3) | ~F.endswith("feature", F.lit(b"*"))))
     tried = frozenset(bytes(r.feature) for r in often.select("feature").collect())
