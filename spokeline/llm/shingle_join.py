@@ -69,7 +69,7 @@ def count_slots(shingle: int):
         for _, texts in text_chunks(batches):
             times += np.bincount((shingle_sets(texts, shingle)[0] & U64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
         yield to_batch("part int, times binary", part=np.arange(SLOTS // SLOT_PART),
-                       times=[t.astype(np.uint32).tobytes() for t in times.reshape(-1, SLOT_PART)])
+                       times=[np.minimum(t, 65535).astype(np.uint16).tobytes() for t in times.reshape(-1, SLOT_PART)])
     return run
 
 
@@ -78,7 +78,7 @@ def add_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, times in zip(batch.column("part").to_pylist(), batch.column("times").to_pylist()):
-            sums[part] = sums.get(part, 0) + np.frombuffer(times, np.uint32).astype(np.int64)
+            sums[part] = sums.get(part, 0) + np.frombuffer(times, np.uint16).astype(np.int64)
     yield to_batch("part int, times binary", part=list(sums), times=[t.tobytes() for t in sums.values()])
 
 
@@ -267,15 +267,14 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, shingle: int
     common = common_slots(texts, shingle)
     sets = written(texts.mapInArrow(list_sets(shingle, percent, common),
                                     f"doc_id {kind}, text string, size long, key binary, slots binary, first array<long>")
-                   .withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
-    # One row of the matrix for each distinct set.
-    classes = sets.where("size > 0").groupBy("key").agg(F.min("row").alias("row"), F.min("doc_id").alias("least"))
-    entries = (sets.select("row", "first").join(classes.select("row"), "row", "left_semi")
-               .select("row", F.explode("first").alias("shingle")))
+                   .withColumn("row", F.monotonically_increasing_id()), "shingle-sets", compression="zstd")
+    # One row of the matrix for each distinct set. Copies go once the many shingles that only one row has are gone.
+    classes = sets.where("size > 0").groupBy("key").agg(F.min("row").alias("row"), F.min("doc_id").alias("least"), F.first("size").alias("size"))
+    entries = sets.select("row", F.explode("first").alias("shingle"))
     common_to_rows = entries.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1").select("shingle")
     # Sets that link differ by one size band at most: a row is at home in its own and a guest in the next one.
     band = F.floor(F.log(F.col("size")) / (max(math.log(100 / percent), 0.01) * 1.000001))
-    placed = written(entries.join(common_to_rows, "shingle", "left_semi").join(sets.select("row", band.alias("own")), "row")
+    placed = written(entries.join(common_to_rows, "shingle", "left_semi").join(classes.select("row", band.alias("own")), "row")
                      .select("shingle", "row", "own", F.explode(F.array("own", F.col("own") + 1)).alias("band")), "shared-shingles")
     groups = (placed.groupBy("shingle", "band").agg(F.min("row").alias("block"), F.count("*").alias("rows"), F.max("own").alias("home"))
               .where("rows > 1 and home = band").select("shingle", "band", "block", "rows"))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from spokeline.config import new_work_dir
 
 
-def written(frame: DataFrame, purpose: str) -> DataFrame:
+def written(frame: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write the frame below the shared working folder and read it back."""
     spark = frame.sparkSession
     path = new_work_dir(spark, purpose)
-    frame.write.parquet(path)
+    frame.write.option("compression", compression).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
