@@ -85,19 +85,40 @@ def name_variants(trips: DataFrame) -> DataFrame:
             .select("station_id", "name", "rows", (F.col("_same") >= 2).alias("same_folded")))
 
 
-def coordinate_drift(trips: DataFrame) -> DataFrame:
-    """Per station: its most used position, distinct positions, and the farthest one from it (m)."""
-    positions = (_sides(trips, ["latitude", "longitude"])
-                 .where(F.col("station_id").isNotNull()
-                        & is_usable_position(F.col("latitude"), F.col("longitude")))
-                 .groupBy("station_id", "latitude", "longitude").agg(F.count(F.lit(1)).alias("n")))
+def _positions(trips: DataFrame) -> DataFrame:
+    """Each station's distinct usable positions, with their uses."""
+    return (_sides(trips, ["latitude", "longitude"])
+            .where(F.col("station_id").isNotNull()
+                   & is_usable_position(F.col("latitude"), F.col("longitude")))
+            .groupBy("station_id", "latitude", "longitude").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _most_used(positions: DataFrame) -> DataFrame:
     usual = positions.groupBy("station_id").agg(
         F.max(F.struct("n", (-F.col("latitude")).alias("nlat"), (-F.col("longitude")).alias("nlon")))
         .alias("u"), F.count(F.lit(1)).alias("positions"))
-    usual = usual.select("station_id", (-F.col("u.nlat")).alias("usual_latitude"),
-                         (-F.col("u.nlon")).alias("usual_longitude"), "positions")
+    return usual.select("station_id", (-F.col("u.nlat")).alias("usual_latitude"),
+                        (-F.col("u.nlon")).alias("usual_longitude"), "positions")
+
+
+def usual_positions(trips: DataFrame) -> DataFrame:
+    """Per station: its most used position (ties: the smallest), and the number of distinct ones."""
+    return _most_used(_positions(trips))
+
+
+def usual_names(trips: DataFrame) -> DataFrame:
+    """Per station: its most used name, compared exactly (ties: the greatest)."""
+    names = (_sides(trips, ["name"]).where(F.col("station_id").isNotNull() & F.col("name").isNotNull())
+             .groupBy("station_id", "name").agg(F.count(F.lit(1)).alias("n")))
+    return names.groupBy("station_id").agg(F.max(F.struct("n", "name")).alias("u")).select(
+        "station_id", F.col("u.name").alias("usual_name"))
+
+
+def coordinate_drift(trips: DataFrame) -> DataFrame:
+    """Per station: its most used position, distinct positions, and the farthest one from it (m)."""
+    positions = _positions(trips)
     dist = haversine(F.col("usual_latitude"), F.col("usual_longitude"),
                      F.col("latitude"), F.col("longitude"), EARTH_RADIUS_M)
-    return (positions.join(usual, "station_id")
+    return (positions.join(_most_used(positions), "station_id")
             .groupBy("station_id", "usual_latitude", "usual_longitude", "positions")
             .agg(F.max(dist).alias("spread_m")))
