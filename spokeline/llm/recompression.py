@@ -139,7 +139,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = PASSAGE, id_col
                  pa.array(kept, pa.string())], ["doc_id", "n_words", "removed", "kept"])
 
     texts = keyed(documents, id_column, text_column)
-    found = repeated_windows(texts, length, word_codes, symbol_anchors(length), cut, number_windows, within=False)
+    found = repeated_windows(texts, length, word_codes, symbol_anchors(length), cut, number_windows,
+                             number_windows, within=False)
     kind = documents.schema[id_column].dataType.simpleString()
     return found.select("doc_id", "text", "found").mapInArrow(
         strip, f"doc_id {kind}, n_words long, removed array<struct<start: long, end: long>>, kept string")

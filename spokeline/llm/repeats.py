@@ -10,9 +10,11 @@ dozen bytes or words, and only its hashes travel:
    texts are settled before the shuffle.
 2. Where an anchor has different segments, as at the edge of a shared passage,
    the first copy of each is compared window by window (the *open* segments).
+3. Open segments of a very common anchor are split into groups. What is left
+   of each group is settled between them by the hash of each window.
 
-Memory is bounded by one chunk of text and by the different segments of one
-anchor; sorted rows stream through each task.
+Memory is bounded by one chunk of text and one group of open segments,
+whatever the corpus holds; sorted rows stream through each task.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from spokeline.llm.storage import written
 
 SEGMENT = "anchor long, content long, doc long, version int, start long, windows int"
 MARK = "anchor long, doc long, version int, start long, windows int, open boolean"
+OPEN = 1 << 14  # open segments of one anchor that a task compares at once; more are split and settled in a further step
 LAST = 2**63 - 1  # stands for a null document id, which ranks after all others
 
 
@@ -132,31 +135,60 @@ def whole_groups(batches: Iterator[pa.RecordBatch], least: int = 1) -> Iterator[
 
 
 def settle(within: bool) -> Callable:
-    """The task that marks repeated segments, and leaves those open that share an anchor with other contents."""
+    """The task that marks repeated segments, and leaves those open that share an anchor with other contents.
+
+    Rows stream through in order. Only the first segment of the current
+    content is held, so an anchor may have any number of them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches):
-            anchor, content, doc, version, start, windows = (
-                table.column(n).to_numpy() for n in ("anchor", "content", "doc", "version", "start", "windows"))
-            done = windows < 0
-            new, repeat = repeated(anchor, np.where(done, np.arange(len(done)), content), doc, version, start, within)
+        held = {n: np.zeros(0, np.int64) for n in ("anchor", "content", "doc", "version", "start", "windows")}
+        alone = True  # no other content of the held segment's anchor has come yet
+        for batch in batches:
+            rows = {n: column(batch, n) for n in held}
+            done = rows["windows"] < 0
+            yield mark({n: v[done] for n, v in rows.items()}, np.zeros(done.sum(), bool))
+            rows = {n: np.concatenate([held[n], v[~done]]) for n, v in rows.items()}
+            if not len(rows["doc"]):
+                continue
+            new, repeat = repeated(*(rows[n] for n in ("anchor", "content", "doc", "version", "start")), within)
+            first = np.flatnonzero(new)
+            anchor = rows["anchor"][first]
             group = np.cumsum(np.concatenate([[True], anchor[1:] != anchor[:-1]])) - 1
-            several = np.bincount(group, new & ~done)[group] > 1
-            keep = done | repeat | several
-            yield to_batch(MARK, anchor=anchor[keep], doc=doc[keep], version=version[keep], start=start[keep],
-                           windows=np.abs(windows[keep]), open=~(done | repeat)[keep])
+            several = np.bincount(group)[group] > 1
+            keep = repeat.copy()
+            if alone:
+                keep[first[several]] = True
+            else:  # the held segment is marked already, and what follows under its anchor is open too
+                several |= group == 0
+                keep[first[several]] = True
+                keep[0] = False
+            yield mark({n: v[keep] for n, v in rows.items()}, ~repeat[keep])
+            held = {n: v[first[-1]:first[-1] + 1] for n, v in rows.items()}
+            alone = not several[-1]
 
     return run
 
 
-def settle_open(classes: Callable, within: bool) -> Callable:
-    """The task that compares open segments window by window; ``classes`` numbers equal windows alike."""
+def mark(rows: dict[str, np.ndarray], is_open: np.ndarray) -> pa.RecordBatch:
+    return to_batch(MARK, anchor=rows["anchor"], doc=rows["doc"], version=rows["version"], start=rows["start"],
+                    windows=np.abs(rows["windows"]), open=is_open)
+
+
+def settle_open(classes: Callable, names: Callable, within: bool) -> Callable:
+    """The task that compares open segments window by window; ``classes`` numbers equal windows alike.
+
+    Returns repeats as settled segments (negative windows). Of an anchor that
+    is split over several groups, the windows that its group doesn't settle
+    follow one by one, under their ``names``, to be settled between groups.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, least=4000):
-            doc, version, start, windows = (
-                table.column(n).to_numpy() for n in ("doc", "version", "start", "windows"))
-            label = classes(table.column("content").to_pylist(), windows)
+            doc, version, start, windows, home = (
+                table.column(n).to_numpy() for n in ("doc", "version", "start", "windows", "home"))
+            contents = table.column("content").to_pylist()
+            label = classes(contents, windows)
             row = np.repeat(np.arange(len(doc)), windows)
             place = start[row] + np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
             order = np.lexsort((place, version[row], doc[row], label))
@@ -166,42 +198,59 @@ def settle_open(classes: Callable, within: bool) -> Callable:
             new = np.ones(len(found), bool)
             new[1:] = (np.diff(found) != 1) | (np.diff(row[found]) != 0)
             at = np.flatnonzero(new)
-            yield to_batch(MARK, anchor=np.zeros(len(at)), doc=doc[row[found[at]]], version=version[row[found[at]]],
-                           start=place[found[at]], windows=np.diff(np.append(at, len(found))), open=np.zeros(len(at)))
+            yield to_batch(SEGMENT, anchor=np.zeros(len(at)), content=np.zeros(len(at)), doc=doc[row[found[at]]],
+                           version=version[row[found[at]]], start=place[found[at]], windows=-np.diff(np.append(at, len(found))))
+            if home.any():
+                left = home[row] != 0
+                left[found] = False
+                yield to_batch(SEGMENT, anchor=home[row][left], content=names(contents, windows)[left], doc=doc[row][left],
+                               version=version[row][left], start=place[left], windows=np.ones(left.sum()))
 
     return run
 
 
 def repeated_windows(texts: DataFrame, width: int, units: Callable, choose: Callable, cut: Callable,
-                     classes: Callable, within: bool) -> DataFrame:
+                     classes: Callable, names: Callable, within: bool) -> DataFrame:
     """Each text of ``keyed`` with ``found``: the runs (start, windows) of its windows that occur earlier.
 
     units: texts to unit codes and their number per text. choose: an anchor
     for each window. cut: a text and its open segments to the content to
     compare. classes: numbers windows of such contents, equal ones alike.
-    ``found`` is null where nothing repeats.
+    names: a hash of each window, the same in every task. ``found`` is null
+    where nothing repeats.
     """
     segments = texts.select("doc", "version", "text").mapInArrow(segment_rows(units, choose, width, within), SEGMENT)
     sort = ["anchor", "content", "doc", "version", "start"]
     marks = written(segments.repartition("anchor").sortWithinPartitions(*sort).mapInArrow(settle(within), MARK),
                     "repeated-segments")
+    columns = "anchor long, doc long, version int, start long, windows int, home long, content binary"
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = {n: batch.column(n).to_pylist() for n in ("doc", "version", "text", "segments")}
-            out: dict[str, list] = {n: [] for n in ("anchor", "doc", "version", "start", "windows", "content")}
+            out: dict[str, list] = {n: [] for n in ("anchor", "doc", "version", "start", "windows", "home", "content")}
             for doc, version, text, wanted in zip(*rows.values()):
-                for anchor, start, windows, content in cut(text.encode(), wanted):
-                    for name, value in zip(out, (anchor, doc, version, start, windows, content)):
+                for s, (anchor, start, windows, content) in zip(wanted, cut(text.encode(), wanted)):
+                    home = 0
+                    if s["groups"] > 1:
+                        home, anchor = anchor | 1, hash((anchor, (doc + version + start) % s["groups"]))
+                    for name, value in zip(out, (anchor, doc, version, start, windows, home, content)):
                         out[name].append(value)
-            yield to_batch("anchor long, doc long, version int, start long, windows int, content binary", **out)
-
-    wanted = (marks.where("open").groupBy("doc", "version")
-              .agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("segments")))
-    opened = (texts.join(wanted, ["doc", "version"]).select("doc", "version", "text", "segments")
-              .mapInArrow(contents, "anchor long, doc long, version int, start long, windows int, content binary")
-              .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(settle_open(classes, within), MARK))
-    found = (marks.where("not open").unionByName(opened).groupBy("doc", "version")
+            yield to_batch(columns, **out)
+
+    is_open = marks.where("open")
+    split = (is_open.groupBy("anchor").agg(F.ceil(F.count("*") / OPEN).cast("int").alias("groups")).where("groups > 1"))
+    wanted = (is_open.join(split, "anchor", "left").groupBy("doc", "version")
+              .agg(F.collect_set(F.struct("anchor", "start", "windows", F.coalesce("groups", F.lit(1)).alias("groups"))).alias("segments")))
+    opened = written(texts.join(wanted, ["doc", "version"]).select("doc", "version", "text", "segments")
+                     .mapInArrow(contents, columns).repartition("anchor").sortWithinPartitions("anchor")
+                     .mapInArrow(settle_open(classes, names, within), SEGMENT), "compared-segments")
+    between = (opened.where("windows > 0").repartition("anchor", "content").sortWithinPartitions(*sort)
+               .mapInArrow(settle(within), MARK).where("not open"))
+    runs = [marks.where("not open").select("doc", "version", "start", "windows"),
+            opened.where("windows < 0").select("doc", "version", "start", (-F.col("windows")).alias("windows")),
+            between.select("doc", "version", "start", "windows")]
+    found = (runs[0].union(runs[1]).union(runs[2]).groupBy("doc", "version")
              .agg(F.collect_list(F.struct("start", "windows")).alias("found")))
     return texts.join(found, ["doc", "version"], "left")
 

@@ -110,16 +110,27 @@ def byte_anchors(length: int, size: int = ANCHOR, place_bits: int = PLACE_BITS):
     return choose
 
 
+def window_starts(contents: list[bytes], windows: np.ndarray) -> np.ndarray:
+    """Where each window starts once the contents are joined."""
+    sizes = np.array([len(c) for c in contents])
+    begins = np.cumsum(sizes) - sizes
+    return np.repeat(begins, windows) + np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+
+
+def name_windows(length: int):
+    def names(contents: list[bytes], windows: np.ndarray) -> np.ndarray:
+        return SpanHash(byte_codes(contents)[0]).every(length)[window_starts(contents, windows)].view(np.int64)
+
+    return names
+
+
 def equal_windows(length: int):
     def classes(contents: list[bytes], windows: np.ndarray) -> np.ndarray:
         data = np.frombuffer(b"".join(contents), np.uint8)
         order, ranks = sort_suffixes(data, length)
         label = np.empty(len(data), np.int64)
         label[order] = np.cumsum(common_prefixes(order, ranks, data, length) < length)
-        sizes = np.array([len(c) for c in contents])
-        begins = np.cumsum(sizes) - sizes
-        inner = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-        return label[np.repeat(begins, windows) + inner]
+        return label[window_starts(contents, windows)]
 
     return classes
 
@@ -155,7 +166,8 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, id_colum
                  pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
     texts = keyed(documents, id_column, text_column)
-    found = repeated_windows(texts, length, byte_codes, byte_anchors(length), cut, equal_windows(length), within=True)
+    found = repeated_windows(texts, length, byte_codes, byte_anchors(length), cut, equal_windows(length),
+                             name_windows(length), within=True)
     kind = documents.schema[id_column].dataType.simpleString()
     return found.select("doc_id", "text", "found").mapInArrow(
         strip, f"doc_id {kind}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
