@@ -239,7 +239,9 @@ def repeated_windows(texts: DataFrame, width: int, units: Callable, choose: Call
             yield to_batch(columns, **out)
 
     is_open = marks.where("open")
-    split = (is_open.groupBy("anchor").agg(F.ceil(F.count("*") / OPEN).cast("int").alias("groups")).where("groups > 1"))
+    # Written first: Spark then knows how small it is, and doesn't shuffle the segments by anchor to join it.
+    split = written(is_open.groupBy("anchor").agg(F.ceil(F.count("*") / OPEN).cast("int").alias("groups")).where("groups > 1"),
+                    "common-anchors")
     wanted = (is_open.join(split, "anchor", "left").groupBy("doc", "version")
               .agg(F.collect_set(F.struct("anchor", "start", "windows", F.coalesce("groups", F.lit(1)).alias("groups"))).alias("segments")))
     opened = written(texts.join(wanted, ["doc", "version"]).select("doc", "version", "text", "segments")
