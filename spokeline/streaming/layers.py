@@ -2,7 +2,7 @@
 
 Bronze holds every record as it came. Silver holds a row per station object,
 and lists the records with a digest of their payload. Gold holds one row per
-station and hour, written anew whenever silver gains a record that can change
+station and hour, and one for the name it got in that hour, written anew whenever silver gains a record that can change
 the hour. A layer's batch that runs again replaces what it wrote, so a restart
 loses and doubles nothing, and the result doesn't depend on how records were
 split into batches or in which order they came.
@@ -39,20 +39,32 @@ def start_batches(rows: DataFrame, checkpoint: str, write, until_caught_up: bool
         ingest.run_to_end(query)
 
 
+RECORD_KEY = ["topic", "partition", "offset"]
+
+
+def record_digests(records: DataFrame) -> DataFrame:
+    """A small row for each record with a payload: its place, and the payload's digest and size.
+
+    Digests are made before repeated records are dropped, so no payload is shuffled or sorted.
+    """
+    digests = records.select("topic", F.sha2("value", 256).alias("digest"), F.length("value").alias("size"),
+                             "timestamp", "partition", "offset", hour_of("timestamp").alias("hour"))
+    return digests.dropDuplicates(RECORD_KEY).where("digest IS NOT NULL")
+
+
 def silver_batch_writer(silver: str):
     """A ``foreachBatch`` function that lands a batch's station objects, its records' digests, and what can't be read."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = batch.dropDuplicates(["topic", "partition", "offset"])
+        # A log names each record once. Only if it doesn't, whole payloads are shuffled to drop the copies.
+        repeated = not batch.groupBy(*RECORD_KEY).count().where("count > 1").isEmpty()
+        records = batch.dropDuplicates(RECORD_KEY) if repeated else batch
         # Both topics in one parse: each document has the fields of its own stations, and null for the others.
         station = S.T.StructType([S.STATUS_STATION["station_id"], S.STATUS_STATION["num_bikes_available"], S.INFO_STATION["name"]])
-        parsed = feeds.parse_documents(records, S.document(station))
+        parsed = feeds.parse_documents(records, S.document(station), keep_value=True)
         write_batch(feeds.explode_stations(parsed, station).drop("last_updated", "version")
                     .withColumn("hour", hour_of("timestamp")), silver, batch_id, "hour")
-        write_batch(parsed.where("doc IS NULL").drop("doc").join(
-            records.select("topic", "partition", "offset", "value"), ["topic", "partition", "offset"]), f"{silver}-unreadable", batch_id)
-        write_batch(records.where("value IS NOT NULL").select(
-            "topic", F.sha2("value", 256).alias("digest"), F.length("value").alias("size"), "timestamp", "partition", "offset",
-            hour_of("timestamp").alias("hour")).coalesce(1), f"{silver}-records", batch_id)
+        write_batch(parsed.where("doc IS NULL").drop("doc"), f"{silver}-unreadable", batch_id)
+        write_batch(record_digests(batch), f"{silver}-records", batch_id)
     return write
 
 
@@ -77,11 +89,14 @@ def gold_batch_writer(silver: str, gold: str):
         rows = (read_batches(spark, silver, STATION_ROWS).where(due & F.col("station_id").isNotNull())
                 .join(first.drop("timestamp"), ["topic", "partition", "offset", "batch_id"]))
         status = F.col("topic") == S.STATUS_TOPIC
-        bikes = F.when(status, F.col("num_bikes_available"))
-        hourly = rows.groupBy("station_id", "hour").agg(
-            F.count_if(status).alias("polls"), F.avg(bikes).alias("avg_bikes"), F.min(bikes).alias("min_bikes"),
-            F.count_if(bikes == 0).alias("empty_polls"),
-            F.max(F.when(~status, F.struct("timestamp", "partition", "offset", "name"))).alias("latest"))
+        bikes = F.col("num_bikes_available")
+        # Names are text, whose aggregation sorts its input; polls, most of the rows, are counted without that.
+        polls = rows.where(status).groupBy("station_id", "hour").agg(
+            F.count("*").alias("polls"), F.avg(bikes).alias("avg_bikes"), F.min(bikes).alias("min_bikes"),
+            F.count_if(bikes == 0).alias("empty_polls"))
+        names = rows.where(~status).groupBy("station_id", "hour").agg(
+            F.max(F.struct("timestamp", "partition", "offset", "name")).alias("latest"))
+        hourly = polls.unionByName(names, allowMissingColumns=True)
         # A row without a station for each hour, so that an hour whose records all gave way to copies is emptied too.
         marks = spark.createDataFrame([(hour,) for hour in hours], "hour bigint")
         with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokeline import schemas as S
-from spokeline.config import new_work_dir
+from spokeline.config import new_work_dir, session_setting
 from spokeline.operators import feed_audit as audit
 from spokeline.plans import feed_audit as audits
 from spokeline.plans import feeds as jobs
@@ -120,6 +120,20 @@ def test_unreadable_records_are_set_aside(spark):
     assert sorted(r.offset for r in aside.collect()) == [7, 8, 10, 11]
 
 
+def test_no_task_lists_all_records(spark):
+    folder, work = new_work_dir(spark, "log"), new_work_dir(spark, "layers")
+    land(spark, folder, made_up_records())
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):  # as if there were many records
+        jobs.medallion_feed_build(spark, folder, work)
+    assert len(spark.read.parquet(os.path.join(work, "silver-records")).inputFiles()) > 1
+
+
+def test_records_that_come_twice_count_once(spark):
+    folder, records = new_work_dir(spark, "log"), made_up_records()
+    land(spark, folder, records + records[:4])
+    assert sorted(map(tuple, jobs.medallion_feed_build(spark, folder).collect()), key=str) == plain_gold(as_dicts(records))
+
+
 KINDS = {bool: "boolean", int: "number", float: "number", str: "string", type(None): "null", dict: "object", list: "array"}
 
 
