@@ -108,7 +108,8 @@ def classify_membership(trips: DataFrame, cutoff: str = FORECAST_FROM, end: str
     labelled = trips.where(F.col("membership_type").isin(*LABELS)).withColumn(
         "label", (F.col("membership_type") == "Customer").cast("double"))
     train = ride_features(labelled.where(day < F.lit(cutoff).cast("date")))
-    shares = station_customer_share(train)
+    # A small row per station: sent to all tasks, so that no ride is shuffled to meet it.
+    shares = F.broadcast(station_customer_share(train))
     prior = train.agg(F.avg("label")).first()[0] or 0.0
     train = train.join(shares, "start_station_id", "left").na.fill({"f_station": prior})
     pipeline = Pipeline(stages=[

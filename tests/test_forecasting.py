@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from spokeline.config import session_setting
 from spokeline.plans import trips as jobs
 
 JUNE = date(2024, 6, 1)
@@ -77,3 +78,9 @@ def test_classifier_scores_every_june_ride_with_auc(spark, folder):
         if key in labels and labels[key]:
             scored.append((r.p_customer, labels[key].pop()))
     assert auc(scored) >= 0.60
+
+
+def test_rides_are_not_shuffled_to_meet_their_station(spark, folder):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):  # as if the tables were large
+        plan = jobs.membership_type_classifier(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
