@@ -4,8 +4,8 @@ Nodes are station ids; an edge from start to end carries its trip count.
 A node passes its rank to successors in proportion to edge weight; nodes
 without outgoing edges spread theirs evenly; the teleport share is uniform.
 Each iteration is one join of the edge list with the rank vector and one
-aggregation by destination. The rank vector has one row per station (a
-bounded, checked size) and is broadcast; lineage is cut with a checkpoint
+aggregation by destination. Edges stay where their source's rank is sent, so
+ranks never pass through Spark's driver; lineage is cut with a checkpoint
 every few iterations so a lost executor never replays the whole loop.
 """
 
@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 
 from spokeline.config import work_root
 
-
 DAMPING = 0.85
-MAX_NODES_BROADCAST = 5_000_000
 
 
 def trip_graph(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -33,52 +31,53 @@ def trip_graph(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
-             tol: float = 1e-12, max_iter: int = 200, checkpoint_every: int = 3) -> DataFrame:
-    """Stationary PageRank of every node; ranks sum to 1.
+def next_ranks(ranks: DataFrame, edges: DataFrame, n: int, damping: float = DAMPING) -> DataFrame:
+    """One step from ``ranks`` (station_id, has_out, rank), with the rank before it as ``old``.
 
-    One step is one shuffle: every node contributes a zero row and every
-    edge its source's rank times the edge share, all summed per node; the
-    rank held by nodes without outgoing edges is a scalar computed in the
-    same step and spread evenly.
+    Every node contributes a zero row and every edge its source's rank times
+    the edge share, all summed per node; the rank held by nodes without
+    outgoing edges is a scalar computed in the same step and spread evenly.
     """
-    work_root(nodes.sparkSession)
+    # The hint keeps Spark from collecting the ranks on its driver in every step to broadcast them.
+    flows = (edges.join(ranks.select(F.col("station_id").alias("src"), "rank").hint("shuffle_hash"), "src")
+             .select(F.col("dst").alias("station_id"), (F.col("rank") * F.col("share")).alias("c"))
+             .unionByName(ranks.select("station_id", "has_out", F.col("rank").alias("old"), F.lit(0.0).alias("c")),
+                          allowMissingColumns=True))
+    dangling = ranks.where(~F.col("has_out")).select(F.sum("rank")).scalar()
+    spread = (F.lit(1 - damping) + F.lit(damping) * F.coalesce(dangling, F.lit(0.0))) / F.lit(n)
+    return (flows.groupBy("station_id").agg(F.max("has_out").alias("has_out"), F.max("old").alias("old"), F.sum("c").alias("_in"))
+            .select("station_id", "has_out", "old", (spread + F.lit(damping) * F.col("_in")).alias("rank")))
+
+
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
+             tol: float = 1e-12, max_iter: int = 200, checkpoint_every: int = 3) -> DataFrame:
+    """Stationary PageRank of every node; ranks sum to 1."""
+    spark = nodes.sparkSession
+    work_root(spark)
     has_out = edges.select(F.col("src").alias("station_id")).distinct().withColumn("has_out", F.lit(True))
     nodes = (nodes.join(has_out, "station_id", "left")
              .select("station_id", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint())
-    edges = edges.checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("station_id", F.lit(None).cast("double").alias("rank"))
+    # Kept by source, in as many parts as joins use, so that no step shuffles the edges again.
+    edges = edges.checkpoint().repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src").cache()
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    # The rank vector has one row per node: broadcast it only under the bound.
-    small = n <= MAX_NODES_BROADCAST
     cached: list[DataFrame] = []
     for i in range(max_iter):
-        side = ranks.select(F.col("station_id").alias("src"), "rank")
-        side = F.broadcast(side) if small else side
-        dangling = ranks.where(~F.col("has_out")).select(F.sum("rank")).scalar()
-        flows = (edges.join(side, "src")
-                 .select(F.col("dst").alias("station_id"), F.lit(None).cast("boolean").alias("has_out"),
-                         (F.col("rank") * F.col("share")).alias("c"))
-                 .unionByName(nodes.select("station_id", "has_out", F.lit(0.0).alias("c"))))
-        spread = (F.lit(1 - damping) + F.lit(damping) * F.coalesce(dangling, F.lit(0.0))) / F.lit(n)
-        new = (flows.groupBy("station_id")
-               .agg(F.max("has_out").alias("has_out"), F.sum("c").alias("_in"))
-               .select("station_id", "has_out", (spread + F.lit(damping) * F.col("_in")).alias("rank")))
+        new = next_ranks(ranks, edges, n, damping)
         if i % checkpoint_every != checkpoint_every - 1:
-            # Each step reads the previous ranks twice; caching computes them once.
+            # Each step reads the previous ranks more than once; caching computes them once.
             ranks = new.cache()
             cached.append(ranks)
             continue
         # Every few steps: cut lineage and test convergence on the last step.
-        new = new.checkpoint()
-        delta = (new.join(ranks.select("station_id", F.col("rank").alias("_old")), "station_id")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
+        ranks = new.checkpoint()
+        delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         for old in cached:
             old.unpersist()
         cached = []
-        ranks = new
         if delta is not None and delta < tol:
             break
+    edges.unpersist()
     return ranks.select("station_id", "rank")

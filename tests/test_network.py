@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from spokeline.operators.network import pagerank, trip_graph
+from spokeline.operators.network import next_ranks, pagerank, trip_graph
 from spokeline.plans import trips as jobs
 
 
@@ -54,3 +54,11 @@ def test_dangling_node_spreads_evenly(spark):
     got = {r.station_id: r.rank for r in pagerank(nodes, edges).collect()}
     want = numpy_pagerank([(1, 2, 1), (2, 1, 1), (2, 3, 1), (1, 3, 1)])
     assert all(abs(got[s] - want[s]) < 1e-9 for s in want)
+
+
+def test_a_step_sends_no_ranks_through_the_driver(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0)], "src long, dst long, share double")
+    ranks = spark.createDataFrame([(1, True, 0.5), (2, True, 0.5)], "station_id long, has_out boolean, rank double")
+    step = next_ranks(ranks, edges, 2)
+    assert {r.station_id: r.rank for r in step.collect()} == pytest.approx({1: 0.5, 2: 0.5})
+    assert "Broadcast" not in step._jdf.queryExecution().executedPlan().toString()
