@@ -95,7 +95,7 @@ def symbol_anchors(width: int):
                 best = least_over(np.maximum(right - width, 0), left, np.argsort(number).astype(U64), len(codes))
                 fresh = (place < 0) & (best < U64(len(name)))
                 at = number[best[fresh].astype(np.int64)]
-                anchor[fresh], place[fresh] = mix(name[at] + U64(step)), left[at] * (ROUNDS + 1) + step
+                anchor[fresh], place[fresh] = mix(name[at] + U64(step)), left[at]
             if (place[starts] >= 0).all():
                 break
         return anchor[starts], place[starts]
