@@ -5,13 +5,15 @@ those that either has. Counting shared shingles for all pairs is the product
 of the incidence matrix with its transpose; most of it can't matter:
 
 1. Documents with equal sets are one row of the matrix.
-2. If a row's shingles are put in one order for all rows, rarer ones first, two
-   rows can link only if they share one of their first few, whose number
-   follows from the row's size. Where many rows of similar size share such a
-   shingle, they form a block with the first of them. Where few do, each two are
-   a pair, given up if their shingles can't overlap enough: of those that fall
-   into one slot, two rows share no more than the one with fewer has. The rest
-   join the block of their first row.
+2. Shingles fall into parts by their hash, some three to a part. Rows that link
+   differ in so few shingles that some parts are equal as a whole. If parts are
+   put in one order for all rows, fuller and rarer ones first, two rows can link
+   only if they share one of their first few, whose number follows from the
+   row's size. Unrelated rows may share a shingle by chance, but hardly a part.
+   Where many rows of similar size share such a part, they form a block with the
+   first of them. Where few do, each two are a pair, given up if their shingles
+   can't overlap enough: of those that fall into one slot, two rows share no more
+   than the one with fewer has. The rest join the block of their first row.
 3. Within a block, overlaps are added up over blocks of columns. Pairs of rows
    whose overlap can't reach the bound that their sizes set are given up, and
    with the last of them the rest of the columns.
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokeline.llm.components import connected_components
@@ -38,7 +40,7 @@ from spokeline.sources.tables import read_table
 SHINGLE = 5
 PERCENT = 80
 SLOTS, SLOT_PART = 1 << 20, 1 << 16  # counters that find common shingles, whatever the size of the corpus
-FEW = 16  # rows that share a shingle and are paired one by one; more form a block
+FEW = 16  # rows that share a part and are paired one by one; more form a block
 CELL_ROWS = 2048  # a larger block is split, as is one with more shingles than this:
 CELL_SHINGLES = 1 << 22
 ROWS, COLUMNS = 512, 2048  # what one partial product holds
@@ -92,13 +94,37 @@ def common_slots(texts: DataFrame, shingle: int) -> np.ndarray:
     return np.log2(np.maximum(1, (times - times.mean()) / (2 * math.sqrt(times.mean()) + 1))).astype(np.uint8)
 
 
-def first_shingles(hashes: np.ndarray, counts: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of each set the shingles, rarer ones first, of which one must be shared with any set it links to; their number."""
-    wanted = np.where(counts > 0, counts - -(-percent * counts // 100) + 1, 0)
+def size_bands(counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """Each set's band of sizes, that of the largest set it could link to (the same or the next), and the bands' ratio."""
+    ratio = max(2, 100 / percent) * 1.000001
+    own, largest = (np.floor(np.log(np.maximum(n, 1)) / math.log(ratio)).astype(np.int64) for n in (counts, 100 * counts // percent))
+    return own, largest, ratio
+
+
+def first_parts(hashes: np.ndarray, counts: np.ndarray, band: np.ndarray, ratio: float, common: np.ndarray,
+                percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of each set the names of the parts of which one must be shared with any set of the band it links to; their number.
+
+    Linked sets differ in at most ``spare`` shingles, hence in as many parts.
+    So of any ``spare + 1`` parts that come first in both, not all can differ.
+    """
+    spare = (100 - percent) * counts // percent
+    # Enough parts that most sets have more than ``spare`` with two shingles or more.
+    share = (100 - percent) / percent
+    parts = np.where(counts > 0, np.ceil(1.1 * share / max(0.1, 1 - share) * ratio ** (band + 1)).astype(np.int64) + 8, 0)
+    begins = np.cumsum(parts) - parts
     owner = np.repeat(np.arange(len(counts)), counts)
-    order = np.lexsort((hashes, common[(hashes & U64(SLOTS - 1)).astype(np.int64)], owner))
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return hashes[order][place < np.repeat(wanted, counts)], wanted
+    part = ((hashes >> U64(32)) * parts[owner].astype(U64) >> U64(32)).astype(np.int64) + begins[owner]
+    rarity = 16 >> np.minimum(common[(hashes & U64(SLOTS - 1)).astype(np.int64)], 4)
+    total = int(parts.sum())
+    sizes, weight = np.bincount(part, minlength=total), np.bincount(part, rarity, minlength=total)
+    sums, ends = np.append(U64(0), np.cumsum(mix(hashes))), np.cumsum(sizes)  # hashes are sorted, so parts are in order
+    text = np.repeat(np.arange(len(counts)), parts)
+    place = np.arange(total) - begins[text]
+    names = mix(sums[ends] - sums[ends - sizes] + mix((band[text] << 40).astype(U64) + place.astype(U64)))
+    order = np.lexsort((names, -weight, text))
+    wanted = np.minimum(spare + 1, parts)
+    return names[order][place < wanted[text]], wanted
 
 
 def slot_sizes(hashes: np.ndarray, counts: np.ndarray) -> list[bytes]:
@@ -155,7 +181,7 @@ def possible_rows(percent: int):
 
 
 def list_sets(shingle: int, percent: int, common: np.ndarray):
-    """The task that reduces each text to its set's size, a 128-bit key, slots and first shingles; the text stays for later."""
+    """The task that reduces each text to its set's size, a 128-bit key, slots and first parts; the text stays for later."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
             hashes, counts = shingle_sets(texts, shingle)
@@ -164,12 +190,16 @@ def list_sets(shingle: int, percent: int, common: np.ndarray):
             for half, twist in enumerate((U64(0), U64(0x5851F42D4C957F2D))):
                 sums = np.append(U64(0), np.cumsum(mix(hashes ^ twist)))
                 keys[:, half] = mix(sums[ends] - sums[ends - counts] + counts.astype(U64))
-            first, number = first_shingles(hashes, counts, common, percent)
+            own, largest, ratio = size_bands(counts, percent)
+            above = np.where(largest > own, counts, 0)
+            first = [first_parts(hashes, counts, own, ratio, common, percent),
+                     first_parts(hashes[np.repeat(above > 0, counts)], above, largest, ratio, common, percent)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text"), pa.array(counts), pa.array([k.tobytes() for k in keys], pa.binary()),
                  pa.array(slot_sizes(hashes, counts), pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(number)).astype(np.int32)), pa.array(first.view(np.int64)))],
-                ["doc_id", "text", "size", "key", "slots", "first"])
+                 *(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(number)).astype(np.int32)), pa.array(names.view(np.int64)))
+                   for names, number in first)],
+                ["doc_id", "text", "size", "key", "slots", "first", "above"])
     return run
 
 
@@ -266,20 +296,18 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, shingle: int
     texts = documents.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     common = common_slots(texts, shingle)
     sets = written(texts.mapInArrow(list_sets(shingle, percent, common),
-                                    f"doc_id {kind}, text string, size long, key binary, slots binary, first array<long>")
+                                    f"doc_id {kind}, text string, size long, key binary, slots binary, first array<long>, above array<long>")
                    .withColumn("row", F.monotonically_increasing_id()), "shingle-sets", compression="zstd")
-    # One row of the matrix for each distinct set. Copies go once the many shingles that only one row has are gone.
+    # One row of the matrix for each distinct set. Copies go once the many parts that only one row has are gone.
     classes = sets.where("size > 0").groupBy("key").agg(F.min("row").alias("row"), F.min("doc_id").alias("least"), F.first("size").alias("size"))
-    entries = sets.select("row", F.explode("first").alias("shingle"))
-    common_to_rows = entries.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1").select("shingle")
-    # Sets that link differ by one size band at most: a row is at home in its own and a guest in the next one.
-    band = F.floor(F.log(F.col("size")) / (max(math.log(100 / percent), 0.01) * 1.000001))
-    placed = written(entries.join(common_to_rows, "shingle", "left_semi").join(classes.select("row", band.alias("own")), "row")
-                     .select("shingle", "row", "own", F.explode(F.array("own", F.col("own") + 1)).alias("band")), "shared-shingles")
-    groups = (placed.groupBy("shingle", "band").agg(F.min("row").alias("block"), F.count("*").alias("rows"), F.max("own").alias("home"))
-              .where("rows > 1 and home = band").select("shingle", "band", "block", "rows"))
-    grouped = placed.join(groups, ["shingle", "band"])
-    few = (grouped.where(F.col("rows") <= FEW).groupBy("shingle", "band").agg(F.sort_array(F.collect_list("row")).alias("all"))
+    # Sets that link differ by one size band at most: those near the top of a band have parts in the next one too.
+    entries = sets.select("row", F.explode(F.concat("first", "above")).alias("part"))
+    shared = entries.withColumn("rows", F.count("*").over(Window.partitionBy("part"))).where("rows > 1").select("part", "row")
+    placed = written(shared.join(classes.select("row"), "row"), "shared-parts")
+    groups = placed.groupBy("part").agg(F.min("row").alias("block"), F.count("*").alias("rows")).where("rows > 1")
+    grouped = placed.join(groups, "part")
+    few = (grouped.where(F.col("rows") <= FEW).groupBy("part").agg(F.sort_array(F.collect_list("row")).alias("all"))
+           .select("all").distinct()
            .select("all", F.explode("all").alias("block")).select("block", F.explode("all").alias("row"))
            .where("block < row").distinct())
     about = lambda row, size, slots: sets.select(F.col("row").alias(row), F.col("size").alias(size), F.col("slots").alias(slots))
