@@ -282,6 +282,16 @@ def link_blocks(shingle: int, percent: int):
     return run
 
 
+def only_rows(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose row is wanted, found by a bit for each row, so that no other text is shuffled."""
+    bits = wanted.groupBy(F.bitmap_bucket_number("row").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("row")).alias("bits"))
+    place = F.bitmap_bit_position("row")
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (texts.join(F.broadcast(bits), F.bitmap_bucket_number("row") == F.col("bucket"))
+            .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(texts.columns))
+
+
 def similar_documents(documents: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
     """Each document's number of distinct shingles and the smallest id in its group of linked documents.
@@ -324,7 +334,7 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, shingle: int
              .select(F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other")).alias("anchor"), "row"))
     dealt = written(dealt.join(about("row", "size", "slots"), "row").repartition("anchor").sortWithinPartitions("anchor")
                     .mapInArrow(possible_rows(percent), "anchor long, row long"), "shingle-cells")
-    links = (dealt.join(sets.select("row", "text"), "row").repartition("anchor").sortWithinPartitions("anchor")
+    links = (dealt.join(only_rows(sets.select("row", "text"), dealt), "row").repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(link_blocks(shingle, percent), "a long, b long"))
     roots = connected_components(links)
     parts = (classes.join(roots, F.col("row") == F.col("node"), "left")
