@@ -17,8 +17,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from spokeline.config import new_work_dir
 from spokeline.llm import perfect_hash
@@ -35,25 +39,70 @@ from spokeline.sources.tables import read_table
 
 END_ID = 0
 SHARD_IDS = 2_000_000
-MEMO = 1_000_000  # word encodings that a worker keeps at a time
+MEMO = 1_000_000  # encoded pieces of text that a worker keeps at a time
 ARRAYS = {"offsets": np.int64, "keys": np.int64, "copies": np.int32, "seeds": np.int32, "places": np.int32, "prints": np.uint32}
 SHARD = "shard long, n_ids long, width int, ids binary, " + ", ".join(f"{n} binary" for n in ARRAYS)
 
-_memo: dict[str, bytes] = {}
 _encoders: dict[str, Callable] = {}
 
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-def splits_at_spaces(definition: dict) -> bool:
-    """Whether a text's ids are those of its words, each with the space before it: byte-level BPE with its own pattern."""
+
+@cache
+def piece_patterns() -> tuple[re.Pattern, re.Pattern]:
+    """Patterns for the pieces that byte-level BPE encodes one by one, and for characters of no certain kind.
+
+    Letters, digits and other characters are told apart as far as their kind
+    has stayed the same since Unicode 3.2, so that it doesn't depend on a
+    library's version. Where another character follows, the rest of the word
+    is one piece, for the tokenizer to split.
+    """
+    kinds: dict[str, list[str]] = {"L": [], "N": [], "": []}
+    for char in map(chr, range(1 << 16)):
+        kind = unicodedata.category(char)
+        if kind == unicodedata.ucd_3_2_0.category(char) and kind not in ("Cn", "Cs") and not re.match(f"[{SPACE}]", char):
+            kinds[kind[0] if kind[0] in "LN" else ""].append(re.escape(char))
+    letters, digits, others = map("".join, kinds.values())
+    unsure = f"[^{SPACE}{letters}{digits}{others}]"
+    return re.compile(f"'(?:[stmd]|re|ve|ll)|(?: ?[{letters}]++| ?[{digits}]++| ?[{others}]++)(?!{unsure})"
+                      f"| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"), re.compile(unsure)
+
+
+def byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary, where it isn't the byte's own."""
+    alphabet = set(ByteLevel.alphabet())
+    return dict(zip((b for b in range(256) if chr(b) not in alphabet), sorted(c for c in alphabet if ord(c) > 255)))
+
+
+def splits_into_pieces(definition: dict) -> bool:
+    """Whether a text's ids are those of its pieces: byte-level BPE with its own pattern."""
     before = definition.get("pre_tokenizer") or {}
     return (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
             and not definition.get("normalizer") and not definition.get("truncation") and not definition.get("padding"))
 
 
+class PieceIds(dict):
+    """The packed ids of each piece of text, encoded when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.model, self.kind = tokenizer, tokenizer.model, id_type(tokenizer)
+        self.characters, self.unsure = byte_characters(), piece_patterns()[1]
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece.isascii() or not self.unsure.search(piece):
+            ids = [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.characters))]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        packed = np.array(ids, self.kind).tobytes()
+        self[piece] = packed
+        return packed
+
+
 def encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their packed ids; words that recur are encoded once per worker."""
+    """A function from texts to their packed ids; pieces that recur are encoded once per worker."""
     if definition in _encoders:
         return _encoders[definition]
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each core has a task of its own
     tokenizer = Tokenizer.from_str(definition)
     kind, settings = id_type(tokenizer), json.loads(definition)
     special = [token["content"] for token in settings.get("added_tokens") or ()]
@@ -61,30 +110,18 @@ def encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     def encode(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode_words(texts: list[str]) -> list[bytes]:
-        if len(_memo) > MEMO:
-            _memo.clear()
-        split, new = [], set()
-        for text in texts:
-            words = text.split(" ")
-            words[0] = " " + words[0]  # marks a first word, which has no space before it; no other word holds a space
-            split.append(words)
-            new |= set(words).difference(_memo)
-        plain = [w for w in new if w and (w[0] == " " or not w[0].isspace())]
-        _memo.update(zip(plain, encode([w[1:] if w[0] == " " else " " + w for w in plain])))
-        out = []
-        for text, words in zip(texts, split):
-            try:
-                if any(token in text for token in special):
-                    raise KeyError
-                out.append(b"".join(map(_memo.__getitem__, words)))
-            except KeyError:  # white space after a space belongs to no word, nor do special tokens; such texts are encoded whole
-                out += encode([text])
-        return out
-
-    _memo.clear()
+    def encode_pieces(texts: list[str]) -> list[bytes]:
+        if len(memo) > MEMO:
+            memo.clear()
+        return [encode([text])[0] if any(token in text for token in special) else b"".join(map(memo.__getitem__, split(text)))
+                for text in texts]
+
     _encoders.clear()
-    _encoders[definition] = encode_words if splits_at_spaces(settings) else encode
+    if splits_into_pieces(settings):
+        memo, split = PieceIds(tokenizer), piece_patterns()[0].findall
+        _encoders[definition] = encode_pieces
+    else:
+        _encoders[definition] = encode
     return _encoders[definition]
 
 

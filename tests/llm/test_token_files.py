@@ -31,6 +31,26 @@ def test_round_trip(spark):
         start += len(ids)
 
 
+def test_pieces_of_text_have_the_ids_of_the_whole():
+    # Made-up texts with every character, next to letters, digits, signs, white space and itself.
+    definition = open(token_files.default_tokenizer(), encoding="utf-8").read()
+    tokenizer, encode = Tokenizer.from_str(definition), token_files.encoder(definition)
+    around = "a{0}b {0}7{0}{0} .{0}, {0} {0}'s\n{0}  {0}é"
+    chars = [chr(c) for c in (*range(0xD800), *range(0xE000, 1 << 16), *range(0x1F300, 0x1FB00), *range(0x10000, 0x110000, 997))]
+    texts = ["".join(map(around.format, chars[i:i + 20])) for i in range(0, len(chars), 20)]
+    whole = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, np.uint16).tolist() for ids in encode(texts)] == [e.ids for e in whole]
+
+
+def test_distinct_words_are_encoded_once_whatever_follows_them(monkeypatch):
+    encode = token_files.encoder(open(token_files.default_tokenizer(), encoding="utf-8").read())
+    asked = []
+    missing = token_files.PieceIds.__missing__
+    monkeypatch.setattr(token_files.PieceIds, "__missing__", lambda self, piece: asked.append(piece) or missing(self, piece))
+    encode(["so qwertzuiop, qwertzuiop. (qwertzuiop) qwertzuiop; qwertzuiop!\nQwertzuiop"])
+    assert asked.count(" qwertzuiop") == 1 and sum("qwertzuiop" in piece for piece in asked) == 2
+
+
 def test_perfect_hash_fills_every_slot():
     for n in (1, 2, 3, 50, 5000):
         keys = mix(np.arange(1, n + 1, dtype=np.uint64))
