@@ -39,7 +39,8 @@ from spokeline.sources.tables import read_table
 
 END_ID = 0
 SHARD_IDS = 2_000_000
-MEMO = 1_000_000  # encoded pieces of text that a worker keeps at a time
+MEMO = 500_000  # encoded pieces of text that a worker keeps at a time
+LONG = 100  # characters; longer pieces rarely recur and aren't kept
 ARRAYS = {"offsets": np.int64, "keys": np.int64, "copies": np.int32, "seeds": np.int32, "places": np.int32, "prints": np.uint32}
 SHARD = "shard long, n_ids long, width int, ids binary, " + ", ".join(f"{n} binary" for n in ARRAYS)
 
@@ -82,7 +83,7 @@ def splits_into_pieces(definition: dict) -> bool:
 
 
 class PieceIds(dict):
-    """The packed ids of each piece of text, encoded when it is first asked for."""
+    """The packed ids of each piece of text, encoded when it is first asked for and kept unless it is long."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.model, self.kind = tokenizer, tokenizer.model, id_type(tokenizer)
@@ -94,7 +95,10 @@ class PieceIds(dict):
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
         packed = np.array(ids, self.kind).tobytes()
-        self[piece] = packed
+        if len(piece) <= LONG:
+            if len(self) >= MEMO:
+                self.clear()
+            self[piece] = packed
         return packed
 
 
@@ -111,8 +115,6 @@ def encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
         return [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_pieces(texts: list[str]) -> list[bytes]:
-        if len(memo) > MEMO:
-            memo.clear()
         return [encode([text])[0] if any(token in text for token in special) else b"".join(map(memo.__getitem__, split(text)))
                 for text in texts]
 

@@ -51,6 +51,14 @@ def test_distinct_words_are_encoded_once_whatever_follows_them(monkeypatch):
     assert asked.count(" qwertzuiop") == 1 and sum("qwertzuiop" in piece for piece in asked) == 2
 
 
+def test_a_worker_keeps_few_and_short_pieces(monkeypatch):
+    monkeypatch.setattr(token_files, "MEMO", 3)
+    kept = token_files.PieceIds(Tokenizer.from_file(token_files.default_tokenizer()))
+    for piece in (" one", " two", "x" * 5000, " three", " four", " five"):
+        assert len(kept[piece]) and len(kept) <= 3
+        assert (piece in kept) == (len(piece) < 100)
+
+
 def test_perfect_hash_fills_every_slot():
     for n in (1, 2, 3, 50, 5000):
         keys = mix(np.arange(1, n + 1, dtype=np.uint64))
