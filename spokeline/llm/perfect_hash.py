@@ -7,6 +7,7 @@ import numpy as np
 from spokeline.llm.hashing import U64, mix
 
 KEYS_PER_BUCKET = 4
+TRIES = 4096  # seeds tried at a time, over all buckets
 
 
 def slots_of(keys: np.ndarray, seeds: np.ndarray, n: int) -> np.ndarray:
@@ -25,19 +26,22 @@ def build(keys: np.ndarray) -> np.ndarray:
     order = np.argsort(bucket, kind="stable")
     sizes = np.bincount(bucket, minlength=buckets)
     begins = np.cumsum(sizes) - sizes
-    free, table = np.ones(n, bool), np.zeros(buckets, np.int32)
-    by_size = np.argsort(-sizes, kind="stable")
-    for b in by_size[:np.count_nonzero(sizes > 1)].tolist():
-        own, seed = keys[order[begins[b]:begins[b] + sizes[b]]], 1
-        while True:
-            tries = slots_of(own[None, :], np.arange(seed, seed + 32)[:, None], n)
-            sorted_tries = np.sort(tries, axis=1)
-            good = free[tries].all(axis=1) & (sorted_tries[:, 1:] != sorted_tries[:, :-1]).all(axis=1)
-            if good.any():
-                break
-            seed += 32
-        table[b] = seed + int(np.argmax(good))
-        free[tries[np.argmax(good)]] = False
+    free, table, owner = np.ones(n, bool), np.zeros(buckets, np.int32), np.zeros(n, np.int64)
+    for size in np.unique(sizes[sizes > 1])[::-1].tolist():  # large buckets first, those of one size together
+        left, seed = np.flatnonzero(sizes == size), 1
+        own = keys[order[begins[left][:, None] + np.arange(size)]]
+        while len(left):
+            seeds, number = np.arange(seed, seed + max(1, TRIES // len(left))), np.arange(len(left))
+            tries = slots_of(own[:, None, :], seeds[None, :, None], n)
+            good = free[tries].all(axis=2)
+            good[good] = np.diff(np.sort(tries[good], axis=1), axis=1).all(axis=1)
+            first, fits = good.argmax(axis=1), good.any(axis=1)
+            wanted = tries[number, first]
+            owner[wanted[fits]] = number[fits, None]  # of buckets that want the same slot, one gets it
+            placed = fits & (owner[wanted] == number[:, None]).all(axis=1)
+            table[left[placed]] = seeds[first[placed]]
+            free[wanted[placed]] = False
+            left, own, seed = left[~placed], own[~placed], seed + len(seeds)
     table[sizes == 1] = -1 - np.flatnonzero(free)
     return table
 

@@ -20,6 +20,8 @@ import os
 import re
 import unicodedata
 import zlib
+from array import array
+from codecs import charmap_decode
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -69,10 +71,11 @@ def piece_patterns() -> tuple[re.Pattern, re.Pattern]:
                       f"| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"), re.compile(unsure)
 
 
-def byte_characters() -> dict[int, str]:
-    """The character that stands for each byte in a byte-level vocabulary, where it isn't the byte's own."""
+def byte_characters() -> str:
+    """The 256 characters that stand for the bytes in a byte-level vocabulary: the byte's own, where it has a visible one."""
     alphabet = set(ByteLevel.alphabet())
-    return dict(zip((b for b in range(256) if chr(b) not in alphabet), sorted(c for c in alphabet if ord(c) > 255)))
+    others = iter(sorted(c for c in alphabet if ord(c) > 255))
+    return "".join(chr(b) if chr(b) in alphabet else next(others) for b in range(256))
 
 
 def splits_into_pieces(definition: dict) -> bool:
@@ -86,15 +89,15 @@ class PieceIds(dict):
     """The packed ids of each piece of text, encoded when it is first asked for and kept unless it is long."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.model, self.kind = tokenizer, tokenizer.model, id_type(tokenizer)
+        self.tokenizer, self.model, self.kind = tokenizer, tokenizer.model, np.dtype(id_type(tokenizer)).char
         self.characters, self.unsure = byte_characters(), piece_patterns()[1]
 
     def __missing__(self, piece: str) -> bytes:
         if piece.isascii() or not self.unsure.search(piece):
-            ids = [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.characters))]
+            ids = [t.id for t in self.model.tokenize(charmap_decode(piece.encode(), "strict", self.characters)[0])]
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        packed = np.array(ids, self.kind).tobytes()
+        packed = array(self.kind, ids).tobytes()
         if len(piece) <= LONG:
             if len(self) >= MEMO:
                 self.clear()

@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from spokeline.config import new_work_dir
 from spokeline.llm import perfect_hash, token_files
@@ -42,6 +43,13 @@ def test_pieces_of_text_have_the_ids_of_the_whole():
     assert [np.frombuffer(ids, np.uint16).tolist() for ids in encode(texts)] == [e.ids for e in whole]
 
 
+def test_every_byte_has_its_character():
+    characters, split = token_files.byte_characters(), ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    assert len(set(characters)) == 256
+    for char in map(chr, (*range(0xD800), *range(0x10000, 0x110000, 4096))):
+        assert "".join(characters[byte] for byte in char.encode()) == split(char)[0][0]
+
+
 def test_distinct_words_are_encoded_once_whatever_follows_them(monkeypatch):
     encode = token_files.encoder(open(token_files.default_tokenizer(), encoding="utf-8").read())
     asked = []
@@ -65,6 +73,13 @@ def test_perfect_hash_fills_every_slot():
         assert sorted(perfect_hash.find(keys, perfect_hash.build(keys), n)) == list(range(n))
 
 
+def test_perfect_hash_places_buckets_together(monkeypatch):
+    rounds, slots_of = [], perfect_hash.slots_of
+    monkeypatch.setattr(perfect_hash, "slots_of", lambda *args: rounds.append(1) or slots_of(*args))
+    perfect_hash.build(mix(np.arange(1, 20_001, dtype=np.uint64)))
+    assert len(rounds) < 2000  # there are 5001 buckets
+
+
 def test_absent_documents_are_told_apart():
     shard = token_files.unpack(token_files.make_shard(0, [b"\0\0"] * 50, list(range(50)), [0] * 50, 2).to_pylist()[0])
     assert (token_files.find_document(shard, np.arange(50), np.zeros(50)) == np.arange(50)).all()
